@@ -69,7 +69,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     e = e.checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        changed = nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).limit(1).count()
         e = nxt
         if changed == 0:
             break
@@ -90,14 +90,16 @@ def weighted_pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-12,
-    checkpoint_every: int = 8,
+    rel_tol: float = 1e-9,
+    max_rounds: int = 500,
 ) -> DataFrame:
     """Scores with score(B) = (1 - d)/N + d * (sum_A score(A) w(A,B) / W(A) + dangling/N).
 
-    ``nodes`` has ``id``; ``edges`` has ``src``, ``dst`` and a positive weight ``w``. The
-    number of iterations is fixed in advance from ``tol`` (the error shrinks by ``damping``
-    each round), so no per-round action is needed beyond the checkpoints.
+    ``nodes`` has ``id``; ``edges`` has ``src``, ``dst`` and a positive weight ``w``. A node
+    without out-weight ("dangling") spreads its score evenly; their total mass is one scalar
+    per round. Each round is one join and aggregate over the checkpointed previous scores,
+    and stops once no score moves by more than ``rel_tol`` relative to itself (the
+    remaining error is then of the same order, as each round shrinks it by ``damping``).
     """
     spark = nodes.sparkSession
     _ensure_checkpoint_dir(spark)
@@ -106,34 +108,29 @@ def weighted_pagerank(
     if n == 0:
         return ids.withColumn("score", F.lit(None).cast("double"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_W"))
-    trans = (
-        edges.join(out_w, on="src")
-        .select("src", "dst", (F.col("w") / F.col("_W")).alias("_p"))
-        .checkpoint()
-    )
-    has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("_out"))
-    score = ids.withColumn("score", F.lit(1.0 / n))
-    rounds = int(math.ceil(math.log(tol) / math.log(damping))) + 1
+    trans = edges.join(out_w, on="src").select("src", "dst", (F.col("w") / F.col("_W")).alias("_p")).checkpoint()
+    dangling = ids.join(out_w.select(F.col("src").alias("id")), on="id", how="left_anti").checkpoint()
     base = (1.0 - damping) / n
-    for i in range(rounds):
-        dangling = (
-            score.join(has_out, on="id", how="left")
-            .where(F.col("_out").isNull())
-            .agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("_dm"))
-        )
+    score = ids.withColumn("score", F.lit(1.0 / n)).checkpoint()
+    prev = None
+    for _ in range(max_rounds):
+        flagged = score.join(dangling.withColumn("_dangling", F.lit(True)), on="id", how="left")
+        if prev is not None:
+            flagged = flagged.join(prev.withColumnRenamed("score", "_old"), on="id")
+            moved = F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score"))
+        else:
+            moved = F.lit(None).cast("double")
+        row = flagged.agg(
+            F.coalesce(F.sum(F.when(F.col("_dangling"), F.col("score"))), F.lit(0.0)).alias("dm"), moved.alias("moved")
+        ).first()
+        if prev is not None and row["moved"] is not None and row["moved"] < rel_tol:
+            break
         flow = (
             trans.join(score.select(F.col("id").alias("src"), "score"), on="src")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("score") * F.col("_p")).alias("_in"))
         )
-        score = (
-            ids.join(flow, on="id", how="left")
-            .crossJoin(F.broadcast(dangling))
-            .select(
-                "id",
-                (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.col("_dm") / F.lit(float(n)))).alias("score"),
-            )
-        )
-        if (i + 1) % checkpoint_every == 0:
-            score = score.checkpoint()
+        prev, score = score, ids.join(flow, on="id", how="left").select(
+            "id", (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(row["dm"] / n))).alias("score")
+        ).checkpoint()
     return score

@@ -28,6 +28,8 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not base:
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage before running this job"
