@@ -273,3 +273,74 @@ SELECT cohort, CAST((epoch(hour) - epoch(cohort)) // 3600 AS INTEGER) AS offset_
 FROM uh JOIN c USING (user_id) GROUP BY 1, 2
 """
 )
+
+
+BEHAVIOUR_FEATURES = ["log_pixels", "log_mean_gap", "cell_ratio", "color_ratio", "log_sessions", "log_span_h"]
+
+
+def behaviour_profiles(p: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
+    """Per-user behaviour: volume, cadence (mean gap), spread over cells and colours,
+    sessions and active span; one aggregate over the session-annotated placements."""
+    rows = with_sessions(p, gap_s)
+    prof = rows.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("pixels"),
+        F.avg("gap_s").alias("mean_gap_s"),
+        F.count_distinct("x", "y").alias("cells"),
+        F.count_distinct("pixel_color").alias("colors"),
+        F.sum("opens").cast("bigint").alias("sessions"),
+        ((F.unix_micros(F.max("timestamp")) - F.unix_micros(F.min("timestamp"))) / 3.6e9).alias("span_h"),
+    )
+    return prof.select(
+        "*",
+        F.log1p("pixels").alias("log_pixels"),
+        F.log1p(F.coalesce("mean_gap_s", F.lit(86400.0))).alias("log_mean_gap"),
+        (F.col("cells") / F.col("pixels")).alias("cell_ratio"),
+        (F.col("colors") / F.col("pixels")).alias("color_ratio"),
+        F.log1p("sessions").alias("log_sessions"),
+        F.log1p("span_h").alias("log_span_h"),
+    )
+
+
+def user_behavior_clusters(spark: SparkSession, folder: str, k: int = 6, seed: int = 5) -> DataFrame:
+    """Users grouped by placement behaviour with k-means on standardised profile features.
+
+    Clusters are numbered by their mean volume (0 = lightest users); scripted accounts
+    (high volume, short regular gaps, few cells) land in the small clusters at the top.
+    Each row also carries the distance to its cluster centre, so outliers within a
+    cluster can be ranked.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    prof = behaviour_profiles(placements(spark, folder))
+    pipe = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=BEHAVIOUR_FEATURES, outputCol="_raw"),
+            StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
+            KMeans(k=k, seed=seed, featuresCol="features", predictionCol="_cluster"),
+        ]
+    )
+    model = pipe.fit(prof)
+    centers = model.stages[-1].clusterCenters()
+    out = model.transform(prof)
+    # Distance to the assigned centre (centres are k small vectors: a literal array).
+    center_arr = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centers])
+    feats = vector_to_array("features")
+    dist = F.sqrt(
+        F.aggregate(
+            F.zip_with(feats, F.element_at(center_arr, F.col("_cluster") + 1), lambda a, b: (a - b) * (a - b)),
+            F.lit(0.0),
+            lambda acc, v: acc + v,
+        )
+    )
+    out = out.withColumn("distance", dist)
+    # Order clusters by mean volume so numbering is stable across runs.
+    order = out.groupBy("_cluster").agg(F.avg("pixels").alias("_mean"))
+    from pyspark.sql import Window
+
+    order = order.withColumn("cluster", (F.row_number().over(Window.orderBy("_mean", "_cluster")) - 1).cast("int"))
+    return out.join(F.broadcast(order.select("_cluster", "cluster")), on="_cluster").select(
+        "user_id", "cluster", "pixels", "mean_gap_s", "cells", "colors", "sessions", "span_h", "distance"
+    )
