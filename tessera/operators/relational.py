@@ -88,23 +88,30 @@ def value_counts(df: DataFrame, keys: Sequence[str], name: str = "count") -> Dat
 def modes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """The most frequent non-null value of each column, independently, with its count.
 
-    One row with ``<col>`` and ``<col>_count`` per column. Ties go to the smallest value.
-    Counting is a partial aggregate per column; the top value is picked with ``max_by``
-    over the counted table, never a global frequency map. An empty input gives nulls and 0.
+    One row with ``<col>`` and ``<col>_count`` per column; ties go to the smallest value.
+    All columns are counted in one pass: the rows are unpivoted to (column, value) pairs
+    and counted with a partial aggregate, so only distinct values cross the shuffle and
+    no global frequency map is built. An empty input gives nulls and 0.
     """
-    picks = []
+    types = {c: df.schema[c].dataType for c in cols}
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in cols])
+    ).alias("_p")
+    counted = (
+        df.select(pairs)
+        .select("_p.name", "_p.value")
+        .where(F.col("value").isNotNull())
+        .groupBy("name", "value")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    best = counted.groupBy("name").agg(
+        F.min_by("value", F.struct(-F.col("_n"), F.col("value"))).alias("value"), F.max("_n").alias("_n")
+    )
+    out = []
     for c in cols:
-        counted = df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
-        # Highest count first, then the smallest value: order by (count, reversed value).
-        best = counted.agg(
-            F.min_by(F.col(c), F.struct(-F.col("_n"), F.col(c))).alias(c),
-            F.coalesce(F.max("_n"), F.lit(0)).cast("bigint").alias(f"{c}_count"),
-        )
-        picks.append(best)
-    out = picks[0]
-    for p in picks[1:]:
-        out = out.crossJoin(p)
-    return out
+        out.append(F.max(F.when(F.col("name") == c, F.col("value"))).cast(types[c]).alias(c))
+        out.append(F.coalesce(F.max(F.when(F.col("name") == c, F.col("_n"))), F.lit(0)).cast("bigint").alias(f"{c}_count"))
+    return best.agg(*out)
 
 
 def distinct_counts(df: DataFrame, keys: Sequence[str], col: str, name: str) -> DataFrame:

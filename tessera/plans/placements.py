@@ -73,6 +73,32 @@ def placements(spark: SparkSession, folder: str) -> DataFrame:
     return valid_placements(read_export(spark, folder))
 
 
+def _export_text(instant) -> str:
+    return instant.strftime("%Y-%m-%d %H:%M:%S")
+
+
+def placements_between(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Valid placements, read with a coarse filter on the raw timestamp text that the
+    Parquet scan can use to skip row groups.
+
+    Valid export times are fixed-width 'YYYY-MM-DD HH:MM:SS[.f] UTC' texts, so their text
+    order is their time order: every valid row with start <= t < end + 1 s lies in
+    ['start', 'end + 1 s') as text. Callers apply the exact time bounds afterwards; rows
+    this coarse filter drops are either outside the window or do not parse at all.
+    """
+    import datetime as dt
+
+    from tessera.functions.timestamps import to_instant
+
+    use_utc(spark)
+    raw = read_export(spark, folder)
+    if start is not None:
+        raw = raw.where(F.col("timestamp") >= F.lit(_export_text(to_instant(start))))
+    if end is not None:
+        raw = raw.where(F.col("timestamp") < F.lit(_export_text(to_instant(end) + dt.timedelta(seconds=1))))
+    return valid_placements(raw)
+
+
 def palette(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "palette").select("pixel_color", "color_name")
 
@@ -150,7 +176,9 @@ def window_slice(
     scan of the parsed export; the slice keeps the raw user text.
     """
     check_window(start, end)
-    sliced = time_window(placements(spark, folder), "timestamp", start, end, closed).select(*PLACEMENT_COLUMNS)
+    sliced = time_window(placements_between(spark, folder, start, end), "timestamp", start, end, closed).select(
+        *PLACEMENT_COLUMNS
+    )
     path = output or shared_dir(spark, "window_slice")
     sink_parquet(sliced, path)
     return spark.read.parquet(path)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.quantiles import nearest_quantiles
 from tessera.operators.relational import check_window, label_colors, modes, time_window
-from tessera.plans.placements import VALID_PLACEMENTS_SQL, palette, placements
+from tessera.plans.placements import VALID_PLACEMENTS_SQL, palette, placements, placements_between
 from tessera.plans.users import SESSION_GAP_S, with_sessions
 
 DEFAULT_START = "2022-04-03 15:00"
@@ -24,7 +24,7 @@ ACTIVITY_PROBS = (0.5, 0.75, 0.9, 0.99)
 
 def _window(spark, folder, start, end, closed):
     check_window(start, end)
-    return time_window(placements(spark, folder), "timestamp", start, end, closed)
+    return time_window(placements_between(spark, folder, start, end), "timestamp", start, end, closed)
 
 
 def most_placed(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_END, closed: str = "left") -> DataFrame:
@@ -125,7 +125,7 @@ def canvas_window_report(spark: SparkSession, folder: str, start=DEFAULT_START,
     summary, activity percentiles and first-time users, each as its own query defines it."""
     check_window(start, end)
     p = placements(spark, folder)
-    w = time_window(p, "timestamp", start, end, "none")
+    w = _window(spark, folder, start, end, "none")
     colors = rank_colors(w, palette(spark, folder), 3).agg(
         F.sort_array(F.collect_list(F.struct("rank", "pixel_color", "color_name"))).alias("_top")
     )
