@@ -15,12 +15,12 @@ UTC_EXPORT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})? UTC$"
 def parse_utc_export(col: Column | str) -> Column:
     """Parse export text to a timestamp; null when the text is not in the export format.
 
-    The trailing ' UTC' is rewritten to 'Z' so the cast reads an explicit offset and the
-    result does not depend on the session time zone. Impossible dates (month 13) give null.
+    The pattern's zone field reads the literal 'UTC', so the instant does not depend on
+    the session time zone; the suffix check keeps other zone names out. Impossible dates
+    (month 13, April 31), seven-digit fractions, ISO texts and stray spaces give null.
     """
     c = F.col(col) if isinstance(col, str) else col
-    as_iso = F.regexp_replace(c, " UTC$", "Z")
-    return F.when(c.rlike(UTC_EXPORT_PATTERN), as_iso.try_cast("timestamp"))
+    return F.when(c.endswith(" UTC"), F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS] VV")))
 
 
 def to_instant(value: str | dt.datetime) -> dt.datetime:

@@ -17,7 +17,7 @@ from tessera.operators.relational import check_window, time_window
 from tessera.schemas import PLACEMENT_RAW
 from tessera.session import shared_dir, use_utc
 from tessera.sources.files import scan_csv, sink_parquet
-from tessera.sources.tables import table
+from tessera.sources.tables import spread_small_input, table
 
 PLACEMENT_COLUMNS = ["timestamp", "user_id", "pixel_color", "coordinate", "x", "y"]
 
@@ -61,7 +61,7 @@ def valid_placements(raw: DataFrame) -> DataFrame:
 
     Columns: timestamp (UTC instant), user_id (the raw text), pixel_color, coordinate, x, y.
     """
-    parsed = parse_export(raw)
+    parsed = parse_export(spread_small_input(raw))
     return parsed.where(F.col("reject_reason").isNull()).select(
         F.col("ts").alias("timestamp"), "user_id", "pixel_color", "coordinate", "x", "y"
     )
