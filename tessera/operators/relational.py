@@ -114,8 +114,11 @@ def modes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return best.agg(*out)
 
 
-def distinct_counts(df: DataFrame, keys: Sequence[str], col: str, name: str) -> DataFrame:
-    return df.groupBy(*keys).agg(F.count_distinct(col).alias(name))
+def distinct_counts(df: DataFrame, keys: Sequence[str], col: str, name: str, count_null: bool = False) -> DataFrame:
+    """Exact distinct values of ``col`` per key; with ``count_null`` a null counts as one
+    more value (wrapping in a struct makes the null a value)."""
+    target = F.struct(F.col(col)) if count_null else F.col(col)
+    return df.groupBy(*keys).agg(F.count_distinct(target).alias(name))
 
 
 def flag_counts(df: DataFrame, keys: Sequence[str], condition: Column, total: str, hits: str) -> DataFrame:

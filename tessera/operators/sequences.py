@@ -185,3 +185,35 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     others = [c for c in df.columns if c not in keys]
     best = F.min_by(F.struct(*[F.col(c) for c in others]), F.struct(*order)).alias("_row")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col("_row")[c].alias(c) for c in others])
+
+
+def event_gaps(df: DataFrame, key: str, ts: str, tie_break: Sequence[str] = (), out: str = "gap_s", **split) -> DataFrame:
+    """Whole seconds (truncated) since the key's previous row; null on its first row."""
+    from tessera.functions.timestamps import whole_seconds_between
+
+    steps = ordered_steps(
+        df, [key], [ts, *tie_break], carry=[ts],
+        terms={out: lambda prev, cur: whole_seconds_between(prev[ts], cur[ts])}, time_col=ts, **split,
+    )
+    return steps.drop(f"prev_{ts}", f"cum_{out}", "seq")
+
+
+def sessionize(df: DataFrame, key: str, ts: str, gap_s: int = 900, tie_break: Sequence[str] = (), out: str = "session", **split) -> DataFrame:
+    """Number each key's sessions from 1; a row opens a session when it has no previous
+    row or its truncated gap exceeds ``gap_s`` seconds."""
+    from tessera.functions.timestamps import whole_seconds_between
+
+    def opens(prev, cur):
+        gap = whole_seconds_between(prev[ts], cur[ts])
+        return F.when(prev[ts].isNull() | (gap > gap_s), F.lit(1)).otherwise(F.lit(0))
+
+    steps = ordered_steps(df, [key], [ts, *tie_break], carry=[ts], terms={"_opens": opens}, time_col=ts, **split)
+    return steps.withColumn(out, F.col("cum__opens").cast("int")).drop(f"prev_{ts}", "_opens", "cum__opens", "seq")
+
+
+def with_previous(df: DataFrame, key: str, order: Sequence[str], col: str, out: str, drop_first: bool = True, **split) -> DataFrame:
+    """Add the previous row's ``col`` within the key; rows without one are dropped unless
+    ``drop_first`` is false."""
+    steps = ordered_steps(df.where(F.col(key).isNotNull()), [key], order, carry=[col], time_col=order[0], **split)
+    steps = steps.withColumnRenamed(f"prev_{col}", out).drop("seq")
+    return steps.where(F.col(out).isNotNull()) if drop_first else steps

@@ -150,7 +150,8 @@ def top_users(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` users with most placements and their share of all placements."""
     p = placements(spark, folder)
     per_user = p.groupBy("user_id").agg(F.count(F.lit(1)).alias("placements"))
-    total = p.agg(F.count(F.lit(1)).alias("_total"))
+    # The total comes from the per-user counts, reusing their shuffle instead of a rescan.
+    total = per_user.agg(F.sum("placements").alias("_total"))
     top = per_user.orderBy(F.col("placements").desc(), F.col("user_id").asc()).limit(k)
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("placements").desc(), F.col("user_id").asc())).cast("int")
