@@ -32,8 +32,8 @@ def nearest_quantiles(
     # minutes), so a single ordered window over it is cheap.
     w = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = hist.withColumn("_cum", F.sum("_c").over(w))
-    n = hist.agg(F.sum("_c").alias("_n"))
-    targets = probs_df.crossJoin(F.broadcast(n)).withColumn(
+    n = hist.agg(F.sum("_c")).scalar()
+    targets = probs_df.withColumn("_n", n).withColumn(
         "_idx",
         F.when(
             F.col("_n") > 0,

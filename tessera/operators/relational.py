@@ -63,10 +63,9 @@ def phase_filter(df: DataFrame, ts: str, phases=DEFAULT_PHASES) -> DataFrame:
 
 def above_median(df: DataFrame, col: str) -> DataFrame:
     """Rows whose ``col`` is strictly above the column's median (the mean of the two middle
-    values when their number is even). The median is a one-row aggregate, cross-joined as
-    a broadcast."""
-    med = df.agg(F.median(col).alias("_median"))
-    return df.crossJoin(F.broadcast(med)).where(F.col(col) > F.col("_median")).drop("_median")
+    values when their number is even). The median is a scalar subquery, computed once."""
+    med = df.agg(F.median(col))
+    return df.where(F.col(col) > med.scalar())
 
 
 def join_on(left: DataFrame, right: DataFrame, left_on: str, right_on: str, how: str = "inner") -> DataFrame:

@@ -134,8 +134,8 @@ def longest_air_times(spark: SparkSession, folder: str, k: int = 10) -> DataFram
     distinct values involved.
     """
     raw = read_raw_legs(spark, folder).where(F.col("AIR_TIME").isNotNull())
-    cut = raw.select("AIR_TIME").orderBy(F.col("AIR_TIME").desc()).limit(k).agg(F.min("AIR_TIME").alias("_cut"))
-    top = raw.join(F.broadcast(cut), raw["AIR_TIME"] >= F.col("_cut")).drop("_cut")
+    cut = raw.select("AIR_TIME").orderBy(F.col("AIR_TIME").desc()).limit(k).agg(F.min("AIR_TIME")).scalar()
+    top = raw.where(F.col("AIR_TIME") >= cut)
     values = top.groupBy("AIR_TIME").agg(F.count(F.lit(1)).alias("_n"))
     from pyspark.sql import Window
 
@@ -340,10 +340,10 @@ def flights_quality_report(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(mismatch).alias("cause_mismatch"),
     )
     repeats = raw.groupBy(*FLIGHT_RAW_NAMES).agg(F.count(F.lit(1)).alias("_n")).agg(
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("repeated_row")
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint")
     )
     issues = ["null_tail", "bad_clock", "unpadded_clock", "unknown_airport", "cause_mismatch", "repeated_row"]
-    return per_row.crossJoin(repeats).unpivot([], issues, "issue", "rows").select("issue", F.col("rows").cast("bigint"))
+    return per_row.withColumn("repeated_row", repeats.scalar()).unpivot([], issues, "issue", "rows").select("issue", F.col("rows").cast("bigint"))
 
 
 # Reference SQL (DuckDB) for the completed legs, over a view named flight_legs; the query

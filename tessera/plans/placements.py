@@ -212,9 +212,9 @@ def placement_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     repeats = (
         raw.groupBy("timestamp", "user_id", "pixel_color", "coordinate")
         .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("repeated_row"))
+        .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint"))
     )
-    wide = per_line.crossJoin(repeats)
+    wide = per_line.withColumn("repeated_row", repeats.scalar())
     issues = ["null_timestamp", "bad_timestamp", "bad_coordinate", "extra_coordinate_parts", "unknown_color", "repeated_row"]
     return wide.unpivot([], issues, "issue", "rows").select("issue", F.col("rows").cast("bigint"))
 

@@ -151,14 +151,12 @@ def top_users(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     p = placements(spark, folder)
     per_user = p.groupBy("user_id").agg(F.count(F.lit(1)).alias("placements"))
     # The total comes from the per-user counts, reusing their shuffle instead of a rescan.
-    total = per_user.agg(F.sum("placements").alias("_total"))
+    total = per_user.agg(F.sum("placements")).scalar()
     top = per_user.orderBy(F.col("placements").desc(), F.col("user_id").asc()).limit(k)
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("placements").desc(), F.col("user_id").asc())).cast("int")
     )
-    return ranked.crossJoin(F.broadcast(total)).select(
-        "rank", "user_id", "placements", safe_ratio("placements", "_total").alias("share")
-    )
+    return ranked.select("rank", "user_id", "placements", safe_ratio(F.col("placements"), total).alias("share"))
 
 
 def gap_histogram(spark: SparkSession, folder: str) -> DataFrame:

@@ -139,15 +139,21 @@ def canvas_window_report(spark: SparkSession, folder: str, start=DEFAULT_START,
     pct = q.agg(
         *[F.max(F.when(F.col("prob") == p, F.col("pixels"))).alias(f"p{int(round(p * 100))}") for p in ACTIVITY_PROBS]
     )
-    firsts = count_first_time_users(p, start, end).select(F.col("users").alias("first_time_users"))
-    return (
-        colors.crossJoin(sessions)
-        .crossJoin(pct)
-        .crossJoin(firsts)
-        .select(
-            "top_colors", "top_color_names", "sessions", "avg_session_s", "avg_active_s",
-            "p50", "p75", "p90", "p99", "first_time_users",
-        )
+    firsts = count_first_time_users(p, start, end)
+    # Each part is a one-row result, read as a scalar subquery.
+    s = sessions.select(F.struct("sessions", "avg_session_s", "avg_active_s")).scalar()
+    q = pct.select(F.struct("p50", "p75", "p90", "p99")).scalar()
+    return colors.select(
+        "top_colors",
+        "top_color_names",
+        s["sessions"].alias("sessions"),
+        s["avg_session_s"].alias("avg_session_s"),
+        s["avg_active_s"].alias("avg_active_s"),
+        q["p50"].alias("p50"),
+        q["p75"].alias("p75"),
+        q["p90"].alias("p90"),
+        q["p99"].alias("p99"),
+        firsts.scalar().alias("first_time_users"),
     )
 
 

@@ -185,3 +185,17 @@ def test_cancelled_and_diverted_legs_are_dropped(spark, scratch_dir):
     )
     got = flights.legs(spark, folder).select("DEP_TIME").collect()
     assert sorted(r.DEP_TIME for r in got) == [480, 660]
+
+
+@pytest.mark.parametrize("subset", ["sf0.001", "odd"])
+def test_window_report_equals_its_parts(spark, data_dir, subset):
+    folder = os.path.join(data_dir, subset)
+    row = window_report.canvas_window_report(spark, folder).first()
+    ranking = window_report.color_ranking(spark, folder).orderBy("rank").collect()
+    assert row.top_colors == [r.pixel_color for r in ranking]
+    assert row.top_color_names == [r.color_name for r in ranking]
+    s = window_report.session_length(spark, folder).first()
+    assert (row.sessions, row.avg_session_s, row.avg_active_s) == (s.sessions, s.avg_session_s, s.avg_active_s)
+    pct = {r.prob: r.pixels for r in window_report.activity_percentiles(spark, folder).collect()}
+    assert (row.p50, row.p75, row.p90, row.p99) == (pct[0.5], pct[0.75], pct[0.9], pct[0.99])
+    assert row.first_time_users == window_report.first_time_users(spark, folder).first().users
