@@ -8,7 +8,7 @@ timestamp and first two coordinate parts parse; every analysis starts from them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import coordinate_part, user_key
@@ -17,7 +17,7 @@ from tessera.operators.relational import check_window, time_window
 from tessera.schemas import PLACEMENT_RAW
 from tessera.session import shared_dir, use_utc
 from tessera.sources.files import scan_csv, sink_parquet
-from tessera.sources.tables import spread_small_input, table
+from tessera.sources.tables import table
 
 PLACEMENT_COLUMNS = ["timestamp", "user_id", "pixel_color", "coordinate", "x", "y"]
 
@@ -32,28 +32,28 @@ def read_export_csv(spark: SparkSession, paths) -> DataFrame:
     return scan_csv(spark, paths, schema=PLACEMENT_RAW, enforce_header=False)
 
 
-def reject_reason(raw: DataFrame) -> Column:
-    """Why a raw line cannot be used, or null when it parses."""
-    ts = parse_utc_export("timestamp")
-    return (
-        F.when(F.col("timestamp").isNull(), F.lit("null_timestamp"))
-        .when(ts.isNull(), F.lit("bad_timestamp"))
-        .when(coordinate_part("coordinate", 0).isNull() | coordinate_part("coordinate", 1).isNull(), F.lit("bad_coordinate"))
-    )
-
-
 def parse_export(raw: DataFrame) -> DataFrame:
-    """Typed columns next to the raw text, plus ``reject_reason``. A pure projection."""
-    return raw.select(
+    """Typed columns next to the raw text, plus ``reject_reason`` (null when the line
+    parses; else 'null_timestamp', 'bad_timestamp' or 'bad_coordinate'). A pure projection.
+
+    The parsers run once per line inside a one-element ``inline``: a later filter on their
+    results then stays above it instead of being pushed into the scan, where Catalyst
+    would evaluate the parsers a second time.
+    """
+    parsed = F.struct(
         parse_utc_export("timestamp").alias("ts"),
-        F.col("timestamp").alias("raw_timestamp"),
-        "user_id",
-        "pixel_color",
-        "coordinate",
         coordinate_part("coordinate", 0).alias("x"),
         coordinate_part("coordinate", 1).alias("y"),
-        reject_reason(raw).alias("reject_reason"),
     )
+    out = raw.select(
+        F.col("timestamp").alias("raw_timestamp"), "user_id", "pixel_color", "coordinate", F.inline(F.array(parsed))
+    )
+    reason = (
+        F.when(F.col("raw_timestamp").isNull(), F.lit("null_timestamp"))
+        .when(F.col("ts").isNull(), F.lit("bad_timestamp"))
+        .when(F.col("x").isNull() | F.col("y").isNull(), F.lit("bad_coordinate"))
+    )
+    return out.withColumn("reject_reason", reason)
 
 
 def valid_placements(raw: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def valid_placements(raw: DataFrame) -> DataFrame:
 
     Columns: timestamp (UTC instant), user_id (the raw text), pixel_color, coordinate, x, y.
     """
-    parsed = parse_export(spread_small_input(raw))
+    parsed = parse_export(raw)
     return parsed.where(F.col("reject_reason").isNull()).select(
         F.col("ts").alias("timestamp"), "user_id", "pixel_color", "coordinate", "x", "y"
     )

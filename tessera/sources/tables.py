@@ -11,11 +11,3 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` (a file or a folder of part files)."""
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the scan yields fewer splits than there are task
-    slots (one file with a single row group, or an unsplittable compressed CSV), so the
-    operators after the scan run in parallel. Inputs that already arrive in many splits
-    are left alone, so large tables pay no extra shuffle."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
