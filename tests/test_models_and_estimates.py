@@ -107,5 +107,37 @@ def test_clusters_and_attribution_cover_their_inputs(spark, data_dir):
     wx = flight_times.weather_delay_attribution(spark, folder)
     assert wx.count() == flights.legs(spark, folder).where(F.col("WEATHER_DELAY") > 0).count()
     utc = flight_times.local_to_utc_times(spark, folder)
-    assert utc.where(F.col("origin_tz").isNull()).count() == 0
+    assert utc.where(F.col("origin_offset_min").isNull()).count() == 0
     assert utc.count() == flights.legs(spark, folder).count()
+
+
+def test_zone_offsets_from_leg_clocks(spark, scratch_dir):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tests.tables import leg, write_legs
+
+    def timed(day, dep, arr, elapsed, o, d, delay=0.0):
+        return leg(day, dep, o, d, dep_delay=delay, CRS_ARR_TIME=arr, ARR_TIME=arr, CRS_ELAPSED_TIME=elapsed, ACTUAL_ELAPSED_TIME=elapsed)
+
+    # Airports in New York (UTC-5 in winter), Chicago (UTC-6) and California (UTC-8).
+    legs = [
+        timed(1, "0800", "0930", 150.0, 1, 2),
+        timed(1, "1000", "1200", 240.0, 2, 3),
+        timed(2, "0700", "1500", 300.0, 3, 1),
+        timed(2, "2330", "0100", 150.0, 1, 2),
+    ]
+    folder = write_legs(scratch_dir, legs)
+    pq.write_table(
+        pa.table({"airport_id": pa.array([1, 2, 3], pa.int64()), "code": ["AAA", "BBB", "CCC"],
+                  "city_market_id": pa.array([1, 2, 3], pa.int64()), "city_name": ["A, NY", "B, IL", "C, CA"],
+                  "state_abr": ["NY", "IL", "CA"]}),
+        os.path.join(folder, "airports.parquet"),
+    )
+    rows = flight_times.local_to_utc_times(spark, folder).orderBy("sched_dep_utc").collect()
+    assert [(r.ORIGIN_AIRPORT_ID, r.origin_offset_min) for r in rows][:3] == [(1, -300), (2, -360), (3, -480)]
+    assert rows[0].sched_dep_utc == dt.datetime(2024, 3, 1, 13, 0)
+    assert rows[-1].sched_arr_utc == dt.datetime(2024, 3, 3, 7, 0)
+    assert all(r.arr_clock_matches for r in rows)
