@@ -346,6 +346,18 @@ def flights_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return per_row.withColumn("repeated_row", repeats.scalar()).unpivot([], issues, "issue", "rows").select("issue", F.col("rows").cast("bigint"))
 
 
+def departure_hour_delay_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Late departures by scheduled local departure hour: completed legs, late departures,
+    their rate and the mean departure delay, showing how delays build up over the day."""
+    l = legs(spark, folder)
+    hour = F.floor(clock_minutes("CRS_DEP_TIME") / 60).cast("int")
+    out = l.where(hour.isNotNull()).groupBy(hour.alias("dep_hour")).agg(
+        F.count(F.lit(1)).alias("legs"),
+        F.count_if("DEP_DEL_15").alias("late_departures"),
+        F.avg("DEP_DELAY").alias("mean_dep_delay"),
+    )
+    return out.select("dep_hour", "legs", "late_departures", safe_ratio("late_departures", "legs").alias("dep_rate"), "mean_dep_delay")
+
 # Reference SQL (DuckDB) for the completed legs, over a view named flight_legs; the query
 # constants below build on it with default parameters.
 def _clock_sql(c: str) -> str:
@@ -511,3 +523,13 @@ UNION ALL SELECT 'unknown_airport', CAST(count(*) FILTER (WHERE unknown) AS BIGI
 UNION ALL SELECT 'cause_mismatch', CAST(count(*) FILTER (WHERE mismatch) AS BIGINT) FROM r
 UNION ALL SELECT 'repeated_row', CAST(coalesce(sum(n - 1), 0) AS BIGINT) FROM g
 """.replace("ALL_COLUMNS", ", ".join(FLIGHT_RAW_NAMES))
+
+DEPARTURE_HOUR_DELAY_RATES_SQL = _L + """
+, h AS (SELECT (TRY_CAST(CRS_DEP_TIME AS INTEGER) // 100) AS dep_hour, * FROM l
+        WHERE regexp_full_match(CRS_DEP_TIME, '\\d{1,4}') AND TRY_CAST(CRS_DEP_TIME AS INTEGER) % 100 < 60
+          AND TRY_CAST(CRS_DEP_TIME AS INTEGER) <= 2400)
+SELECT CAST(dep_hour AS INTEGER) AS dep_hour, CAST(count(*) AS BIGINT) AS legs,
+       CAST(count(*) FILTER (WHERE DEP_DEL_15) AS BIGINT) AS late_departures,
+       count(*) FILTER (WHERE DEP_DEL_15) / count(*) AS dep_rate, avg(DEP_DELAY) AS mean_dep_delay
+FROM h GROUP BY 1
+"""
