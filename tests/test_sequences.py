@@ -62,3 +62,35 @@ def test_hot_key_is_split_into_slices(spark):
     assert "_slice" in plan
     got = out.where(F.col("k") == "hot").orderBy("seq").select("seq").collect()
     assert [r.seq for r in got] == list(range(1, 41))
+
+
+def test_split_sessions_on_the_placement_log(spark, data_dir):
+    import os
+
+    from tessera.plans.canvas import color_changes
+    from tessera.plans.placements import placements
+    from tessera.plans.users import with_sessions
+
+    from tests.compare import same_rows
+
+    p = placements(spark, os.path.join(data_dir, "sf0.01"))
+    cols = ["user_id", "timestamp", "pixel_color", "coordinate", "gap_s", "opens", "session"]
+    plain = [tuple(r) for r in with_sessions(p).select(*cols).collect()]
+    split = [tuple(r) for r in with_sessions(p, split_rows=500, target_rows=200).select(*cols).collect()]
+    assert same_rows(split, plain) == (True, "ok")
+    changes_split = [tuple(r) for r in color_changes(p, split_rows=300, target_rows=100).collect()]
+    assert same_rows(changes_split, [tuple(r) for r in color_changes(p).collect()]) == (True, "ok")
+
+
+def test_split_tail_sequences_on_the_legs(spark, data_dir):
+    import os
+
+    from tessera.plans.flight_sequences import tail_steps
+    from tessera.plans.flights import legs
+    from tests.compare import same_rows
+
+    l = legs(spark, os.path.join(data_dir, "sf0.01"))
+    cols = ["TAIL_NUM", "FL_DATE", "DEP_TIME", "ORIGIN_AIRPORT_ID", "seq", "prev_ARR_DEL_15", "prev_DEST_AIRPORT_ID", "cum_chain_start"]
+    plain = [tuple(r) for r in tail_steps(l).select(*cols).collect()]
+    split = [tuple(r) for r in tail_steps(l, split_rows=20, target_rows=8).select(*cols).collect()]
+    assert same_rows(split, plain) == (True, "ok")
