@@ -208,3 +208,29 @@ FIRST_TIME_USERS_SQL = (
 WHERE f > TIMESTAMP '2022-04-03 15:00:00' AND f < TIMESTAMP '2022-04-03 21:00:00'
 """
 )
+
+CANVAS_WINDOW_REPORT_SQL = _W + """
+, c AS (SELECT pixel_color, count(DISTINCT user_id) AS users FROM w GROUP BY 1),
+r AS (SELECT c.pixel_color, pal.color_name, row_number() OVER (ORDER BY users DESC, c.pixel_color) AS rank
+      FROM c LEFT JOIN palette pal ON pal.pixel_color = c.pixel_color),
+top AS (SELECT list(pixel_color ORDER BY rank) AS top_colors, list(color_name ORDER BY rank) AS top_color_names
+        FROM r WHERE rank <= 3),
+u AS (SELECT user_id FROM w GROUP BY 1 HAVING count(*) >= 2),
+g AS (SELECT w.user_id, w."timestamp", w.pixel_color, w.coordinate,
+        (epoch_us(w."timestamp") - epoch_us(lag(w."timestamp") OVER (PARTITION BY w.user_id ORDER BY w."timestamp", w.pixel_color, w.coordinate))) // 1000000 AS gap
+      FROM w JOIN u ON w.user_id = u.user_id),
+s AS (SELECT *, CASE WHEN gap IS NULL OR gap > 900 THEN 1 ELSE 0 END AS opens FROM g),
+n AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY "timestamp", pixel_color, coordinate ROWS UNBOUNDED PRECEDING) AS sess FROM s),
+t AS (SELECT user_id, sess, coalesce(sum(gap), 0) AS len, coalesce(sum(CASE WHEN opens = 0 THEN gap END), 0) AS act FROM n GROUP BY 1, 2),
+sl AS (SELECT CAST(count(*) AS BIGINT) AS sessions, avg(len) AS avg_session_s, avg(act) AS avg_active_s FROM t),
+k AS (SELECT count(*) AS cnt FROM w GROUP BY user_id),
+a AS (SELECT list_sort(list(cnt)) AS l, count(*) AS m FROM k),
+q AS (SELECT CASE WHEN m > 0 THEN CAST(l[CAST(floor((m - 1) * 0.5 + 0.5) AS BIGINT) + 1] AS BIGINT) END AS p50,
+             CASE WHEN m > 0 THEN CAST(l[CAST(floor((m - 1) * 0.75 + 0.5) AS BIGINT) + 1] AS BIGINT) END AS p75,
+             CASE WHEN m > 0 THEN CAST(l[CAST(floor((m - 1) * 0.9 + 0.5) AS BIGINT) + 1] AS BIGINT) END AS p90,
+             CASE WHEN m > 0 THEN CAST(l[CAST(floor((m - 1) * 0.99 + 0.5) AS BIGINT) + 1] AS BIGINT) END AS p99 FROM a),
+f AS (SELECT CAST(count(*) AS BIGINT) AS first_time_users FROM (SELECT user_id, min("timestamp") AS f FROM p GROUP BY 1)
+      WHERE f > TIMESTAMP '2022-04-03 15:00:00' AND f < TIMESTAMP '2022-04-03 21:00:00')
+SELECT top.top_colors, top.top_color_names, sessions, avg_session_s, avg_active_s, p50, p75, p90, p99, first_time_users
+FROM top, sl, q, f
+"""
