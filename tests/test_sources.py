@@ -57,3 +57,19 @@ def test_csv_and_parquet_round_trips(spark, scratch_dir):
     assert sorted(tuple(r) for r in spark.read.parquet(pq_path).select("a", "name", "v").collect()) == sorted(
         tuple(r) for r in df.collect()
     )
+
+
+def test_placement_export_from_csv(spark, scratch_dir):
+    from tessera.plans.placements import read_export_csv, valid_placements
+
+    path = os.path.join(scratch_dir, "export.csv")
+    # Made-up export lines: a fractional time, a whole second, a rectangle and a junk time.
+    _write(
+        path,
+        "timestamp,user_id,pixel_color,coordinate\n"
+        '2022-04-03 12:00:00.25 UTC,abc==,#000000,"1,2"\n'
+        '2022-04-03 12:00:01 UTC,def==,#FFFFFF,"3,4,5,6"\n'
+        'later,ghi==,#FFFFFF,"7,8"\n',
+    )
+    rows = sorted((r.user_id, r.x, r.y) for r in valid_placements(read_export_csv(spark, path)).collect())
+    assert rows == [("abc==", 1, 2), ("def==", 3, 4)]
