@@ -124,13 +124,16 @@ def ingest(
     quarantine: str,
     method: str = "xxhash64",
     check_keys: bool = True,
+    partition_by_day: bool = True,
 ) -> DataFrame:
     """Parse the export into the placements table and set aside unparseable lines.
 
     Writes ``output`` (timestamp, user_id key, pixel_color, coordinate, x, y) as Parquet with
     microsecond timestamps, and ``quarantine`` (the raw line plus ``reject_reason``). A map-only
-    job: no shuffle. With ``check_keys`` a key shared by two user texts stops the ingest.
-    Returns the written table.
+    job: no shuffle. With ``partition_by_day`` the table is laid out in ``day=`` folders
+    (UTC date), so time-window queries on it read only the days they need. With
+    ``check_keys`` a key shared by two user texts stops the ingest. Returns the written
+    table's six columns.
     """
     spark = raw.sparkSession
     use_utc(spark)
@@ -150,9 +153,12 @@ def ingest(
     bad = parsed.where(F.col("reject_reason").isNotNull()).select(
         F.col("raw_timestamp").alias("timestamp"), "user_id", "pixel_color", "coordinate", "reject_reason"
     )
-    sink_parquet(good, output)
+    if partition_by_day:
+        sink_parquet(good.withColumn("day", F.to_date("timestamp")), output, partition_by=["day"])
+    else:
+        sink_parquet(good, output)
     sink_parquet(bad, quarantine)
-    return spark.read.parquet(output)
+    return spark.read.parquet(output).select(*PLACEMENT_COLUMNS)
 
 
 def ingest_placements(spark: SparkSession, folder: str, output: str | None = None, quarantine: str | None = None) -> DataFrame:
