@@ -126,3 +126,26 @@ def test_session_merge_handles_late_points():
     assert s == [(0, 2000 * m, 4)]
     assert placement_streams.merge_sessions([], [0, 901 * m], 900) == [(0, 0, 1), (901 * m, 901 * m, 1)]
     assert placement_streams.merge_sessions([], [0, 900 * m + 999_999], 900) == [(0, 900 * m + 999_999, 2)]
+
+
+def test_compaction_keeps_the_view(spark, scratch_dir):
+    from tessera.streaming.common import compact, current_view, latest_batch_rows
+
+    rows, late = _rows()
+    landing, out, cp = (os.path.join(scratch_dir, n) for n in ("landing", "out", "cp"))
+    _land(landing, rows[:60], 0)
+    first = placement_streams.canvas_state(spark, landing, out, cp, max_files_per_trigger=1)
+    before = [tuple(r) for r in first.collect()]
+    compact(spark, out, ["x", "y"])
+    assert same_rows([tuple(r) for r in placement_streams.canvas_state(spark, landing, out, cp).collect()], before)[0]
+    _land(landing, rows[60:] + late, 60)
+    got = [tuple(r) for r in placement_streams.canvas_state(spark, landing, out, cp, max_files_per_trigger=1).collect()]
+    table_dir = write_placements(os.path.join(scratch_dir, "table"), rows + late)
+    assert same_rows(got, [tuple(r) for r in canvas.final_canvas(spark, table_dir).collect()])[0]
+    assert current_view(spark, out, ["x", "y"]).count() == len(got)
+    s_landing, s_out, s_cp = (os.path.join(scratch_dir, n) for n in ("sl", "so", "sc"))
+    _land(s_landing, rows + late, 0)
+    placement_streams.sessions(spark, s_landing, s_out, s_cp, max_files_per_trigger=2)
+    expected = [tuple(r) for r in latest_batch_rows(spark, s_out, ["user_id"]).collect()]
+    compact(spark, s_out, ["user_id"], rows_per_key=True)
+    assert same_rows([tuple(r) for r in latest_batch_rows(spark, s_out, ["user_id"]).collect()], expected)[0]
