@@ -74,3 +74,23 @@ def test_aggregates_and_joins(spark):
     pal = spark.createDataFrame([("x", "ex")], "pixel_color string, color_name string")
     named = label_colors(df.withColumnRenamed("v", "pixel_color"), pal)
     assert sorted((r.pixel_color, r.color_name) for r in named.collect() if r.pixel_color) == [("x", "ex"), ("y", None), ("y", None)]
+
+
+def test_nearest_quantiles_against_sorting(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from tessera.operators.quantiles import nearest_quantiles
+
+    rng = random.Random(9)
+    probs = (0.0, 0.1, 0.5, 0.75, 0.9, 0.99, 1.0)
+    for size in (1, 2, 7, 300):
+        values = [rng.choice([rng.randint(-5, 5), rng.randint(0, 1000)]) for _ in range(size)]
+        df = spark.createDataFrame([(v,) for v in values], "v long")
+        got = {r.prob: r.v for r in nearest_quantiles(df, "v", probs, buckets=4).collect()}
+        ordered = sorted(values)
+        for p in probs:
+            i = int((Decimal(size - 1) * Decimal(str(p))).quantize(Decimal(1), rounding=ROUND_HALF_UP))
+            assert got[p] == ordered[i]
+    empty = spark.createDataFrame([], "v long")
+    assert [r.v for r in nearest_quantiles(empty, "v", (0.5,)).collect()] == [None]
