@@ -5,16 +5,15 @@
   finish in O(log^2 n) rounds; each round is one aggregate and one join, and the edge
   table is checkpointed between rounds so lineage stays short.
 * ``weighted_pagerank`` runs power iterations with teleport 0.15 and uniform
-  redistribution of dangling mass; the per-node scores are joined onto the edges, and the
-  iterate is checkpointed every few rounds.
+  redistribution of dangling mass; the per-node scores are joined onto the edges, each
+  iterate is checkpointed, and the loop stops once no score moves by more than a relative
+  tolerance.
 
 Both take node ids as longs. Checkpoints go to the cluster's shared checkpoint folder.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
