@@ -54,6 +54,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
+def _edge_summary(edges: DataFrame) -> tuple:
+    row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+    return tuple(row)
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
@@ -66,11 +71,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
     ).distinct()
     e = e.checkpoint()
+    summary = _edge_summary(e)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).limit(1).count()
-        e = nxt
-        if changed == 0:
+        nxt_summary = _edge_summary(nxt)
+        # A count and an order-free hash sum (one small aggregate) detect nearly every
+        # change; an exact comparison confirms convergence before stopping.
+        same = nxt_summary == summary and nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).limit(1).count() == 0
+        e, summary = nxt, nxt_summary
+        if same:
             break
     else:
         raise RuntimeError("connected components did not converge")
