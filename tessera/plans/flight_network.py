@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import connected_components, weighted_pagerank
+from tessera.plans.flights import COMPLETED_LEGS_SQL as _LEGS
 from tessera.plans.flights import legs
 
 
@@ -43,3 +44,17 @@ def delay_influence_rank(spark: SparkSession, folder: str, damping: float = 0.85
     )
     scores = weighted_pagerank(_airport_ids(l), late, damping=damping)
     return scores.select(F.col("id").alias("airport_id"), "score")
+
+
+# Reference SQL (DuckDB) over the view flight_legs: reachability by a recursive query.
+
+AIRPORT_NETWORK_COMPONENTS_SQL = (
+    "WITH RECURSIVE l AS (" + _LEGS + "),\n"
+    """e AS (SELECT ORIGIN_AIRPORT_ID AS a, DEST_AIRPORT_ID AS b FROM l
+        UNION SELECT DEST_AIRPORT_ID, ORIGIN_AIRPORT_ID FROM l),
+n AS (SELECT DISTINCT a AS id FROM e),
+r(id, comp) AS (SELECT id, id FROM n UNION SELECT e.b, r.comp FROM r JOIN e ON r.id = e.a),
+c AS (SELECT id, min(comp) AS component FROM r GROUP BY id)
+SELECT id AS airport_id, component, CAST(count(*) OVER (PARTITION BY component) AS BIGINT) AS component_size FROM c
+"""
+)
