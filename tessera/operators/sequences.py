@@ -6,9 +6,10 @@ job. ``ordered_steps`` splits such hot keys into time slices first:
 
 1. A narrow aggregate finds keys with more than ``split_rows`` rows, with their time range
    (map-side combined, so the hot key costs nothing extra here).
-2. Rows of a hot key get a slice number from their time; other keys use slice 0. The
-   window runs per (key, slice), so no task holds more than about ``target_rows`` rows of
-   one key.
+2. Rows of a hot key get a slice number from their time (slice edges follow the key's
+   running row count over fine time buckets, so bursts do not overload a slice); other
+   keys share one slice. The window runs per (key, slice), so no task holds more than
+   about ``target_rows`` rows of one key.
 3. A small per-slice summary (one row per hot slice) stitches the slices: the first row of
    a slice takes the previous slice's last row as its predecessor, and running sums get the
    totals of the earlier slices added. Those summaries are joined back on (key, slice),
@@ -33,7 +34,8 @@ _LROW = "_lrow"
 
 DEFAULT_SPLIT_ROWS = 2_000_000
 DEFAULT_TARGET_ROWS = 1_000_000
-MAX_BROADCAST_HOT_KEYS = 200_000
+FINE_BUCKETS = 4096
+MAX_BROADCAST_SLICE_ROWS = 4_000_000
 
 
 def _time_number(df: DataFrame, time_col: str) -> Column:
@@ -48,34 +50,53 @@ def _time_number(df: DataFrame, time_col: str) -> Column:
 def _with_slices(
     df: DataFrame, keys: Sequence[str], time_col: str | None, split_rows: int, target_rows: int
 ) -> tuple[DataFrame, bool]:
-    """Add the slice number; returns (frame, whether any key was split)."""
+    """Add the slice number; returns (frame, whether any key was split).
+
+    A hot key's time span is cut into ``FINE_BUCKETS`` equal parts; the running row counts
+    of those parts (one small window per hot key) assign each part to a slice so that
+    slices hold about ``target_rows`` rows each, even when the key's rows bunch in time.
+    """
     if time_col is None:
         return df.withColumn(_SLICE, F.lit(0)).withColumn(_HOT, F.lit(False)), False
     tnum = _time_number(df, time_col)
+    timed = df.where(F.col(time_col).isNotNull())
     hot = (
-        df.where(F.col(time_col).isNotNull())
-        .groupBy(*keys)
+        timed.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"), F.min(tnum).alias("_lo"), F.max(tnum).alias("_hi"))
         .where(F.col("_n") > split_rows)
         .select(
             *keys,
+            "_n",
             "_lo",
+            ((F.col("_hi") - F.col("_lo")) / F.lit(FINE_BUCKETS) + F.lit(1)).alias("_fw"),
             F.ceil(F.col("_n") / F.lit(target_rows)).cast("bigint").alias("_nb"),
-            ((F.col("_hi") - F.col("_lo")) / F.ceil(F.col("_n") / F.lit(target_rows)) + F.lit(1)).alias("_width"),
         )
     )
     n_hot = hot.count()
     if n_hot == 0:
         return df.withColumn(_SLICE, F.lit(0)).withColumn(_HOT, F.lit(False)), False
-    # The hot-key table has at most (rows / split_rows) entries; broadcast it when that is
-    # small, otherwise let a shuffle join (with AQE skew handling) attach it.
-    hot_side = F.broadcast(hot) if n_hot <= MAX_BROADCAST_HOT_KEYS else hot
-    joined = df.join(hot_side, on=list(keys), how="left")
-    slice_no = F.least(F.floor((tnum - F.col("_lo")) / F.col("_width")).cast("bigint"), F.col("_nb") - 1)
-    joined = joined.withColumn(_HOT, F.col("_nb").isNotNull()).withColumn(
-        _SLICE, F.when(F.col(_HOT) & F.col(time_col).isNotNull(), slice_no).otherwise(F.lit(-1).cast("bigint"))
+    # The hot-key table has at most (rows / split_rows) entries and the slice map
+    # FINE_BUCKETS times as many; both are broadcast only below a checked size.
+    small = n_hot * FINE_BUCKETS <= MAX_BROADCAST_SLICE_ROWS
+    hot_side = F.broadcast(hot) if small else hot
+    fine = F.least(F.floor((tnum - F.col("_lo")) / F.col("_fw")).cast("bigint"), F.lit(FINE_BUCKETS - 1))
+    joined = df.join(hot_side, on=list(keys), how="left").withColumn(
+        "_fb", F.when(F.col("_nb").isNotNull() & F.col(time_col).isNotNull(), fine)
+    )
+    parts = joined.where(F.col("_fb").isNotNull()).groupBy(*keys, "_fb", "_n", "_nb").agg(F.count(F.lit(1)).alias("_c"))
+    # At most FINE_BUCKETS rows per hot key: a small window.
+    before = Window.partitionBy(*keys).orderBy("_fb").rowsBetween(Window.unboundedPreceding, -1)
+    slice_map = parts.withColumn("_cb", F.coalesce(F.sum("_c").over(before), F.lit(0))).select(
+        *keys,
+        "_fb",
+        F.least(F.floor(F.col("_cb") * F.col("_nb") / F.col("_n")), F.col("_nb") - 1).cast("bigint").alias("_s"),
+    )
+    slice_side = F.broadcast(slice_map) if small else slice_map
+    out = joined.join(slice_side, on=[*keys, "_fb"], how="left")
+    out = out.withColumn(_HOT, F.col("_nb").isNotNull()).withColumn(
+        _SLICE, F.when(F.col("_s").isNotNull(), F.col("_s")).otherwise(F.lit(-1).cast("bigint"))
     )
-    return joined.drop("_lo", "_nb", "_width"), True
+    return out.drop("_n", "_lo", "_fw", "_nb", "_fb", "_s"), True
 
 
 def ordered_steps(
