@@ -48,7 +48,12 @@ def _time_number(df: DataFrame, time_col: str) -> Column:
 
 
 def _with_slices(
-    df: DataFrame, keys: Sequence[str], time_col: str | None, split_rows: int, target_rows: int
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str | None,
+    split_rows: int,
+    target_rows: int,
+    rows_bound: int | None = None,
 ) -> tuple[DataFrame, bool]:
     """Add the slice number; returns (frame, whether any key was split).
 
@@ -56,7 +61,8 @@ def _with_slices(
     of those parts (one small window per hot key) assign each part to a slice so that
     slices hold about ``target_rows`` rows each, even when the key's rows bunch in time.
     """
-    if time_col is None:
+    if time_col is None or (rows_bound is not None and rows_bound <= split_rows):
+        # No key can be hot when the whole input is below the threshold.
         return df.withColumn(_SLICE, F.lit(0)).withColumn(_HOT, F.lit(False)), False
     tnum = _time_number(df, time_col)
     timed = df.where(F.col(time_col).isNotNull())
@@ -108,6 +114,7 @@ def ordered_steps(
     time_col: str | None = None,
     split_rows: int = DEFAULT_SPLIT_ROWS,
     target_rows: int = DEFAULT_TARGET_ROWS,
+    rows_bound: int | None = None,
 ) -> DataFrame:
     """Walk each key's rows in ``order`` (ascending, nulls first).
 
@@ -120,13 +127,15 @@ def ordered_steps(
       ``prev`` and ``cur`` map carry column names to the previous and current values.
 
     ``time_col`` (a timestamp or date, the first ``order`` column) enables splitting of hot
-    keys; without it every key is processed whole.
+    keys; without it every key is processed whole. ``rows_bound``, an upper bound on the
+    input's row count (such as the raw table's count), skips the hot-key search when no
+    key could reach ``split_rows``.
     """
     terms = dict(terms or {})
     keys, order, carry = list(keys), list(order), list(carry)
     if time_col is not None and order[0] != time_col:
         raise ValueError("time_col must be the first order column")
-    x, split = _with_slices(df, keys, time_col, split_rows, target_rows)
+    x, split = _with_slices(df, keys, time_col, split_rows, target_rows, rows_bound)
 
     w = Window.partitionBy(*keys, _SLICE).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     x = x.withColumn(_LROW, F.row_number().over(w))

@@ -65,6 +65,11 @@ def legs(spark: SparkSession, folder: str) -> DataFrame:
     return clean_legs(read_raw_legs(spark, folder))
 
 
+def leg_rows(spark: SparkSession, folder: str) -> int:
+    """Rows in the raw extract: an upper bound on the completed legs (reads no column data)."""
+    return table(spark, folder, "flight_legs").count()
+
+
 def ingest(raw: DataFrame, output: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the cleaned legs as Parquet (no shuffle) and return the written table."""
     sink_parquet(clean_legs(raw), output, partition_by)

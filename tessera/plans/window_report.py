@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.quantiles import nearest_quantiles
 from tessera.operators.relational import check_window, label_colors, modes, time_window
-from tessera.plans.placements import VALID_PLACEMENTS_SQL, palette, placements, placements_between
+from tessera.plans.placements import VALID_PLACEMENTS_SQL, export_rows, palette, placements, placements_between
 from tessera.plans.users import SESSION_GAP_S, with_sessions
 
 DEFAULT_START = "2022-04-03 15:00"
@@ -54,10 +54,10 @@ def color_ranking(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEF
     return rank_colors(_window(spark, folder, start, end, "none"), palette(spark, folder), k)
 
 
-def session_summary(w: DataFrame, gap_s: int = SESSION_GAP_S, min_events: int = 2) -> DataFrame:
+def session_summary(w: DataFrame, gap_s: int = SESSION_GAP_S, min_events: int = 2, **split) -> DataFrame:
     """sessions, avg_session_s (opening gap included) and avg_active_s (opening gap left out)
     over users with at least ``min_events`` placements in ``w``."""
-    rows = with_sessions(w, gap_s)
+    rows = with_sessions(w, gap_s, **split)
     per_session = rows.groupBy("user_id", "session").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.coalesce(F.sum("gap_s"), F.lit(0)).alias("_length"),
@@ -75,7 +75,7 @@ def session_summary(w: DataFrame, gap_s: int = SESSION_GAP_S, min_events: int =
 
 def session_length(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_END, gap_s: int = SESSION_GAP_S) -> DataFrame:
     """Mean session length in the window among users with two or more placements there."""
-    return session_summary(_window(spark, folder, start, end, "none"), gap_s)
+    return session_summary(_window(spark, folder, start, end, "none"), gap_s, rows_bound=export_rows(spark, folder))
 
 
 def activity_percentiles(
@@ -133,7 +133,7 @@ def canvas_window_report(spark: SparkSession, folder: str, start=DEFAULT_START,
         F.transform("_top", lambda r: r["pixel_color"]).alias("top_colors"),
         F.transform("_top", lambda r: r["color_name"]).alias("top_color_names"),
     )
-    sessions = session_summary(w)
+    sessions = session_summary(w, rows_bound=export_rows(spark, folder))
     counts = w.groupBy("user_id").agg(F.count(F.lit(1)).alias("pixels"))
     q = nearest_quantiles(counts, "pixels", ACTIVITY_PROBS, value_col="pixels")
     pct = q.agg(
