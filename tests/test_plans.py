@@ -41,3 +41,15 @@ def test_sequence_windows_are_partitioned(spark, data_dir):
     assert "Window" in plan
     assert "hashpartitioning(user_id" in plan
     assert "SinglePartition" not in plan
+
+
+def test_deadline_bounds_are_pushed_to_the_scan(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    assert "LessThan(timestamp,2022-04-03 19:10:01)" in _plan(canvas.early_activity_mask(spark, folder))
+    assert "LessThan(timestamp,2022-04-03 19:00:01)" in _plan(canvas.canvas_at_time(spark, folder))
+
+
+def test_export_parsers_run_once_per_line(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    plan = _plan(canvas.final_canvas(spark, folder))
+    assert plan.count("gettimestamp") == 1
