@@ -173,7 +173,7 @@ def candidate_edges(docs: DataFrame, width: int, percent: int, buckets: int) ->
 
     dealt = docs.select("doc_id", "text").mapInArrow(deal, "bucket long, keys binary, ids binary")
     spread = F.when(F.col("bucket") < 0, F.xxhash64("keys") % buckets).otherwise(F.lit(0))
-    return dealt.groupBy("bucket", spread).applyInPandas(lambda pdf: tie(pdf), "u long, v long")
+    return dealt.groupBy("bucket", spread).applyInPandas(tie, "u long, v long")
 
 
 def t_occurrence_components(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -300,10 +300,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, block: i
 
     links = written(
         "links",
-        _packed_sets(docs.join(placed, "doc_id"), width)
+        _packed_sets(docs.join(placed.hint("merge"), "doc_id"), width)
         .select("doc_id", "tokens", F.explode("blocks").alias("block"))
         .groupBy("block")
-        .applyInPandas(lambda pdf: search(pdf), "u long, v long"),
+        .applyInPandas(search, "u long, v long"),
     )
     linked = connected_components(links.select(F.explode(F.array("u", "v")).alias("id")), links)
     # Every member of a class takes the component of the class's smallest id; a component's
