@@ -35,8 +35,10 @@ from tessera.session import shared_dir
 #: Shingles are told apart by so many bits; the bits above hold a text's place in its piece.
 BITS = np.uint64(48)
 MASK = np.uint64((1 << 48) - 1)
-#: Parts beyond the least number, so that parts without any shingle need not be compared.
-SPARE_PARTS = 2
+#: Documents in which to look for common shingles, and how many of these to know. Both only
+#: decide how many candidates there are, not which documents link.
+COMMON_SAMPLE = 10_000
+COMMON_SHINGLES = 200_000
 
 
 def _sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -98,23 +100,50 @@ class Parts:
         return 2 * np.asarray(self.largest)[kind] * (100 - self.percent) // (100 + self.percent)
 
 
-def _part_hashes(tokens: np.ndarray, bounds: np.ndarray, parts: Parts) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the parts of each set, for its own class and the next, with the set's index."""
+def common_shingles(docs: DataFrame, width: int, n_docs: int) -> np.ndarray:
+    """The most frequent shingles that a bounded sample of documents repeats, sorted."""
+
+    def count(batches):
+        for batch in batches:
+            for _, tokens, _ in _sets(batch.column("text"), width):
+                found, n = np.unique(tokens, return_counts=True)
+                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n)], ["token", "n"])
+
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(-(-n_docs // COMMON_SAMPLE) or 1)) == 0)
+    counts = sample.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    common = counts.where("n >= 5").orderBy(F.desc("n"), "token").limit(COMMON_SHINGLES).select("token").toPandas()
+    return np.sort(common["token"].to_numpy(np.int64).view(np.uint64))
+
+
+def _part_hashes(
+    tokens: np.ndarray, bounds: np.ndarray, parts: Parts, common: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the parts of each set, for its own class and the next, with the set's index.
+
+    There are a few parts more than needed, so linked sets have several equal parts. Those
+    without a rare shingle would tie many unlike documents together; they are left out unless
+    a set has so many that all its equal parts might be among them.
+    """
     sizes = np.diff(bounds)
+    rare = np.ones(len(tokens), bool)
+    if len(common):
+        rare = common[np.minimum(np.searchsorted(common, tokens), len(common) - 1)] != tokens
     owner = np.repeat(np.arange(len(sizes)), sizes)
     hashes, owners = [], []
     for step in (0, 1):
         kind = parts.class_of(sizes) + step
         differing = parts.differing(kind)
-        count = np.where(sizes > 0, differing + 1 + SPARE_PARTS, 0)
+        spare = 3 + differing // 7
+        count = np.where(sizes > 0, differing + 1 + spare, 0)
         base = np.concatenate([[0], np.cumsum(count)])
         cell = base[owner] + (mix(tokens) % count[owner].astype(np.uint64)).astype(np.int64)
         total = np.zeros(base[-1], np.uint64)
         np.add.at(total, cell, mix(tokens ^ np.uint64(0x5555)))
-        filled = np.bincount(cell, minlength=base[-1]) > 0
+        telling = np.bincount(cell[rare], minlength=base[-1]) > 0
         of = np.repeat(np.arange(len(sizes)), count)
-        blank = count - np.bincount(of[filled], minlength=len(sizes))
-        keep = filled | (blank > SPARE_PARTS)[of]
+        filled = np.bincount(cell, minlength=base[-1]) > 0
+        others, blank = (count - np.bincount(of[x], minlength=len(sizes)) for x in (telling, filled))
+        keep = telling | (filled & (others > spare)[of]) | (blank > spare)[of]
         part = (np.arange(base[-1]) - base[of]).astype(np.uint64)
         salt = mix((kind[of].astype(np.uint64) << np.uint64(32)) | part)
         hashes.append(mix(total + salt)[keep])
@@ -122,7 +151,7 @@ def _part_hashes(tokens: np.ndarray, bounds: np.ndarray, parts: Parts) -> tuple[
     return np.concatenate(hashes), np.concatenate(owners)
 
 
-def candidate_edges(docs: DataFrame, width: int, percent: int, buckets: int) -> DataFrame:
+def candidate_edges(docs: DataFrame, width: int, percent: int, buckets: int, common: np.ndarray) -> DataFrame:
     """Edges (u, v) that connect all documents with an equal part, as stars."""
 
     def deal(batches):
@@ -131,7 +160,7 @@ def candidate_edges(docs: DataFrame, width: int, percent: int, buckets: int) ->
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
             for first, tokens, bounds in _sets(batch.column("text"), width):
-                hashes, owner = _part_hashes(tokens, bounds, parts)
+                hashes, owner = _part_hashes(tokens, bounds, parts, common)
                 found.append((hashes, ids[first + owner]))
             hashes, owners = (np.concatenate(x) for x in zip(*found))
             order = np.lexsort((owners, hashes))
@@ -267,8 +296,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, block: i
 
     digests = written("digests", shingle_digests(docs, width))
     classes = digests.where("n_shingles > 0").groupBy("n_shingles", "a", "b").agg(F.min("doc_id").alias("lead"))
-    buckets = max(64, digests.count() // 2000)
-    edges = written("candidates", candidate_edges(docs, width, percent, buckets).distinct())
+    n_docs = digests.count()
+    buckets = max(64, n_docs // 2000)
+    common = common_shingles(docs, width, n_docs)
+    edges = written("candidates", candidate_edges(docs, width, percent, buckets, common).distinct())
     clusters = connected_components(
         edges.select(F.explode(F.array("u", "v")).alias("id")), edges
     ).withColumnRenamed("component", "cluster")
