@@ -219,6 +219,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     hash of the id; the label model counts the votes on all of ``docs``. Rows without a label
     or a text are no examples. Without any telling word every document scores near 0.
     """
+    docs = docs.select("doc_id", "text")
     chosen = (
         labels.where("toxic is not null and doc_id is not null")
         .groupBy("doc_id")
