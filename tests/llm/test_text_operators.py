@@ -167,7 +167,7 @@ def test_languages_of_held_out_texts(spark):
 def test_toxicity_of_held_out_texts(spark):
     # Made-up insults in made-up prose.
     pick = random.Random(4)
-    plain = ["".join(pick.choices("abcdefgh", k=6)) for _ in range(300)]
+    plain = ["".join(pick.choices("abcdefgh", k=9)) for _ in range(300)]
     rows = []
     for k in range(900):
         own, toxic = pick.choices(plain, k=30), k % 4 == 0
