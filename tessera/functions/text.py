@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INT = r"^[+-]?\d+$"
+_INT = r"\A[+-]?\d+\z"
 
 
 def user_key(col: Column | str, method: str = "xxhash64") -> Column:

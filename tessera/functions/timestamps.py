@@ -9,25 +9,25 @@ from pyspark.sql import functions as F
 
 # The export writes UTC times as 'YYYY-MM-DD HH:MM:SS' with an optional fraction of one to
 # six digits, followed by ' UTC'. Anything else (ISO text, junk, null) does not parse.
-UTC_EXPORT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})? UTC$"
+UTC_EXPORT_PATTERN = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})? UTC\z"
 
 
 def parse_utc_export(col: Column | str) -> Column:
     """Parse export text to a timestamp; null when the text is not in the export format.
 
     The pattern's zone field reads the literal 'UTC', so the instant does not depend on
-    the session time zone; the suffix check keeps other zone names out. Impossible dates
+    the session time zone; the pattern keeps other zone names and longer years out. Impossible dates
     (month 13, April 31), seven-digit fractions, ISO texts and stray spaces give null.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.endswith(" UTC"), F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS] VV")))
+    return F.when(c.rlike(UTC_EXPORT_PATTERN), F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS] VV")))
 
 
 def to_instant(value: str | dt.datetime) -> dt.datetime:
     """Turn a bound given as UTC text ('2022-04-03 15:00', '2022-04-03 15', ISO) or a
     datetime into an aware UTC datetime, so Spark literals never pick up a local zone."""
     if isinstance(value, dt.datetime):
-        return value.replace(tzinfo=dt.timezone.utc) if value.tzinfo is None else value
+        return value.replace(tzinfo=dt.timezone.utc) if value.tzinfo is None else value.astimezone(dt.timezone.utc)
     text = str(value).strip().replace("T", " ").removesuffix("Z").removesuffix(" UTC")
     for fmt in ("%Y-%m-%d %H:%M:%S.%f", "%Y-%m-%d %H:%M:%S", "%Y-%m-%d %H:%M", "%Y-%m-%d %H", "%Y-%m-%d"):
         try:

@@ -141,4 +141,6 @@ def weighted_pagerank(
         prev, score = score, ids.join(flow, on="id", how="left").select(
             "id", (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(row["dm"] / n))).alias("score")
         ).checkpoint()
+    else:
+        raise RuntimeError("scores did not converge")
     return score

@@ -215,3 +215,25 @@ def test_ingest_keys_and_quarantine(spark, data_dir, scratch_dir):
     assert rejected.count() + out.count() == placements.read_export(spark, folder).count()
     assert rejected.where(F.col("reject_reason").isNull()).count() == 0
     assert "day" not in out.columns and os.path.isdir(os.path.join(scratch_dir, "p"))
+
+
+def test_parsers_take_exact_texts_only(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.functions.clock import clock_minutes
+    from tessera.functions.text import coordinate_parts_ok
+    from tessera.functions.timestamps import parse_utc_export
+
+    row = spark.range(1).select(
+        clock_minutes(F.lit("530\n")), parse_utc_export(F.lit("+12022-04-03 15:00:00 UTC")), coordinate_parts_ok(F.lit("1,2\n"))
+    )
+    assert not any(row.first())
+
+
+def test_window_bounds_in_other_zones_are_the_same_instants():
+    import datetime as dt
+
+    from tessera.functions.timestamps import to_instant
+
+    there = dt.datetime(2022, 4, 3, 17, tzinfo=dt.timezone(dt.timedelta(hours=2)))
+    assert to_instant(there).isoformat() == to_instant("2022-04-03 15:00").isoformat()
