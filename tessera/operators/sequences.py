@@ -2,18 +2,14 @@
 
 A plain ``Window.partitionBy(key).orderBy(ts)`` sends every row of a key to one task. When
 one user, cell or aircraft holds a large share of all rows, that task carries the whole
-job. ``ordered_steps`` splits such hot keys into time slices first:
-
-1. A narrow aggregate finds keys with more than ``split_rows`` rows, with their time range
-   (map-side combined, so the hot key costs nothing extra here).
-2. Rows of a hot key get a slice number from their time (slice edges follow the key's
-   running row count over fine time buckets, so bursts do not overload a slice); other
-   keys share one slice. The window runs per (key, slice), so no task holds more than
-   about ``target_rows`` rows of one key.
-3. A small per-slice summary (one row per hot slice) stitches the slices: the first row of
-   a slice takes the previous slice's last row as its predecessor, and running sums get the
-   totals of the earlier slices added. Those summaries are joined back on (key, slice),
-   which the window output is already partitioned by.
+job. ``ordered_steps`` therefore cuts every key into fixed slices of time:
+
+1. The window runs per (key, slice), so a task holds one key's rows of one slice only.
+2. One summary row per slice (its first and last row, its sums) stitches the slices: the
+   first row of a slice takes the previous slice's last row as its predecessor, and running
+   sums get the totals of the earlier slices added. A key has no more summary rows than the
+   time range has slices.
+3. Summaries are joined back on (key, slice), by which the rows are already partitioned.
 
 The result equals the plain window exactly; the tests compare both.
 """
@@ -29,80 +25,19 @@ from pyspark.sql import types as T
 Term = Callable[[Mapping[str, Column], Mapping[str, Column]], Column]
 
 _SLICE = "_slice"
-_HOT = "_hot"
 _LROW = "_lrow"
 
-DEFAULT_SPLIT_ROWS = 2_000_000
-DEFAULT_TARGET_ROWS = 1_000_000
-FINE_BUCKETS = 4096
-MAX_BROADCAST_SLICE_ROWS = 4_000_000
+#: Seconds in a slice of time; a date column has a slice for each day.
+SLICE_SECONDS = 3600
 
 
-def _time_number(df: DataFrame, time_col: str) -> Column:
-    dtype = df.schema[time_col].dataType
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(F.col(time_col).cast("timestamp"))
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(F.col(time_col)).cast("bigint")
-    return F.col(time_col).cast("bigint")
-
-
-def _with_slices(
-    df: DataFrame,
-    keys: Sequence[str],
-    time_col: str | None,
-    split_rows: int,
-    target_rows: int,
-    rows_bound: int | None = None,
-) -> tuple[DataFrame, bool]:
-    """Add the slice number; returns (frame, whether any key was split).
-
-    A hot key's time span is cut into ``FINE_BUCKETS`` equal parts; the running row counts
-    of those parts (one small window per hot key) assign each part to a slice so that
-    slices hold about ``target_rows`` rows each, even when the key's rows bunch in time.
-    """
-    if time_col is None or (rows_bound is not None and rows_bound <= split_rows):
-        # No key can be hot when the whole input is below the threshold.
-        return df.withColumn(_SLICE, F.lit(0)).withColumn(_HOT, F.lit(False)), False
-    tnum = _time_number(df, time_col)
-    timed = df.where(F.col(time_col).isNotNull())
-    hot = (
-        timed.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(tnum).alias("_lo"), F.max(tnum).alias("_hi"))
-        .where(F.col("_n") > split_rows)
-        .select(
-            *keys,
-            "_n",
-            "_lo",
-            ((F.col("_hi") - F.col("_lo")) / F.lit(FINE_BUCKETS) + F.lit(1)).alias("_fw"),
-            F.ceil(F.col("_n") / F.lit(target_rows)).cast("bigint").alias("_nb"),
-        )
-    )
-    n_hot = hot.count()
-    if n_hot == 0:
-        return df.withColumn(_SLICE, F.lit(0)).withColumn(_HOT, F.lit(False)), False
-    # The hot-key table has at most (rows / split_rows) entries and the slice map
-    # FINE_BUCKETS times as many; both are broadcast only below a checked size.
-    small = n_hot * FINE_BUCKETS <= MAX_BROADCAST_SLICE_ROWS
-    hot_side = F.broadcast(hot) if small else hot
-    fine = F.least(F.floor((tnum - F.col("_lo")) / F.col("_fw")).cast("bigint"), F.lit(FINE_BUCKETS - 1))
-    joined = df.join(hot_side, on=list(keys), how="left").withColumn(
-        "_fb", F.when(F.col("_nb").isNotNull() & F.col(time_col).isNotNull(), fine)
-    )
-    parts = joined.where(F.col("_fb").isNotNull()).groupBy(*keys, "_fb", "_n", "_nb").agg(F.count(F.lit(1)).alias("_c"))
-    # At most FINE_BUCKETS rows per hot key: a small window.
-    before = Window.partitionBy(*keys).orderBy("_fb").rowsBetween(Window.unboundedPreceding, -1)
-    slice_map = parts.withColumn("_cb", F.coalesce(F.sum("_c").over(before), F.lit(0))).select(
-        *keys,
-        "_fb",
-        F.least(F.floor(F.col("_cb") * F.col("_nb") / F.col("_n")), F.col("_nb") - 1).cast("bigint").alias("_s"),
-    )
-    slice_side = F.broadcast(slice_map) if small else slice_map
-    out = joined.join(slice_side, on=[*keys, "_fb"], how="left")
-    out = out.withColumn(_HOT, F.col("_nb").isNotNull()).withColumn(
-        _SLICE, F.when(F.col("_s").isNotNull(), F.col("_s")).otherwise(F.lit(-1).cast("bigint"))
-    )
-    return out.drop("_n", "_lo", "_fw", "_nb", "_fb", "_s"), True
+def _slice_number(df: DataFrame, time_col: str, slice_s: int) -> Column:
+    """The slice of a row's time; rows without a time come first, as in the order."""
+    if isinstance(df.schema[time_col].dataType, T.DateType):
+        number = F.unix_date(time_col).cast("long")
+    else:
+        number = F.floor(F.unix_micros(F.col(time_col).cast("timestamp")) / F.lit(slice_s * 1_000_000))
+    return F.coalesce(number, F.lit(-(1 << 62)))
 
 
 def ordered_steps(
@@ -111,31 +46,22 @@ def ordered_steps(
     order: Sequence[str],
     carry: Sequence[str] = (),
     terms: Mapping[str, Term] | None = None,
-    time_col: str | None = None,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
-    target_rows: int = DEFAULT_TARGET_ROWS,
-    rows_bound: int | None = None,
+    slice_s: int = SLICE_SECONDS,
 ) -> DataFrame:
     """Walk each key's rows in ``order`` (ascending, nulls first).
 
-    Adds:
+    The first ``order`` column is a timestamp or a date. Rows with a null key belong to no
+    sequence and are left out. Adds:
 
     * ``seq``: 1-based position of the row within its key.
     * ``prev_<c>`` for each ``carry`` column: the value on the previous row (null on the first).
     * for each ``terms`` entry ``name -> f(prev, cur)``: ``name``, the term of this row, and
       ``cum_<name>``, its running sum up to and including the row (nulls count as 0).
       ``prev`` and ``cur`` map carry column names to the previous and current values.
-
-    ``time_col`` (a timestamp or date, the first ``order`` column) enables splitting of hot
-    keys; without it every key is processed whole. ``rows_bound``, an upper bound on the
-    input's row count (such as the raw table's count), skips the hot-key search when no
-    key could reach ``split_rows``.
     """
     terms = dict(terms or {})
     keys, order, carry = list(keys), list(order), list(carry)
-    if time_col is not None and order[0] != time_col:
-        raise ValueError("time_col must be the first order column")
-    x, split = _with_slices(df, keys, time_col, split_rows, target_rows, rows_bound)
+    x = df.dropna(subset=keys).withColumn(_SLICE, _slice_number(df, order[0], slice_s))
 
     w = Window.partitionBy(*keys, _SLICE).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     x = x.withColumn(_LROW, F.row_number().over(w))
@@ -149,14 +75,6 @@ def ordered_steps(
     for name in terms:
         x = x.withColumn(f"_lc_{name}", F.coalesce(F.sum(f"_lt_{name}").over(running), F.lit(0)))
 
-    if not split:
-        out = x.withColumn("seq", F.col(_LROW).cast("bigint"))
-        for c in carry:
-            out = out.withColumn(f"prev_{c}", F.col(f"_lp_{c}"))
-        for name in terms:
-            out = out.withColumn(name, F.col(f"_lt_{name}")).withColumn(f"cum_{name}", F.col(f"_lc_{name}"))
-        return _drop_work(out, carry, terms)
-
     carried = F.struct(*[F.col(c).alias(c) for c in carry]) if carry else F.struct(F.lit(0).alias("_"))
     aggs = [
         F.count(F.lit(1)).alias("_n"),
@@ -166,7 +84,7 @@ def ordered_steps(
     for name in terms:
         aggs.append(F.coalesce(F.sum(f"_lt_{name}"), F.lit(0)).alias(f"_tot_{name}"))
         aggs.append(F.coalesce(F.max(F.when(F.col(_LROW) == 1, F.col(f"_lt_{name}"))), F.lit(0)).alias(f"_f_{name}"))
-    summary = x.where(F.col(_HOT)).groupBy(*keys, _SLICE).agg(*aggs)
+    summary = x.groupBy(*keys, _SLICE).agg(*aggs)
     wb = Window.partitionBy(*keys).orderBy(_SLICE)
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_plast", F.lag("_last").over(wb))
@@ -198,7 +116,7 @@ def ordered_steps(
 def _drop_work(df: DataFrame, carry: Sequence[str], terms: Mapping[str, Term]) -> DataFrame:
     work = [c for c in df.columns if c.startswith("_lp_") or c.startswith("_lt_") or c.startswith("_lc_")]
     work += [c for c in df.columns if c.startswith("_d_") or c.startswith("_b_")]
-    work += [c for c in (_SLICE, _HOT, _LROW, "_plast", "_rows_before") if c in df.columns]
+    work += [c for c in (_SLICE, _LROW, "_plast", "_rows_before") if c in df.columns]
     return df.drop(*work)
 
 
@@ -223,7 +141,7 @@ def event_gaps(df: DataFrame, key: str, ts: str, tie_break: Sequence[str] = (),
 
     steps = ordered_steps(
         df, [key], [ts, *tie_break], carry=[ts],
-        terms={out: lambda prev, cur: whole_seconds_between(prev[ts], cur[ts])}, time_col=ts, **split,
+        terms={out: lambda prev, cur: whole_seconds_between(prev[ts], cur[ts])}, **split,
     )
     return steps.drop(f"prev_{ts}", f"cum_{out}", "seq")
 
@@ -237,13 +155,13 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_s: int = 900, tie_break: Se
         gap = whole_seconds_between(prev[ts], cur[ts])
         return F.when(prev[ts].isNull() | (gap > gap_s), F.lit(1)).otherwise(F.lit(0))
 
-    steps = ordered_steps(df, [key], [ts, *tie_break], carry=[ts], terms={"_opens": opens}, time_col=ts, **split)
+    steps = ordered_steps(df, [key], [ts, *tie_break], carry=[ts], terms={"_opens": opens}, **split)
     return steps.withColumn(out, F.col("cum__opens").cast("int")).drop(f"prev_{ts}", "_opens", "cum__opens", "seq")
 
 
 def with_previous(df: DataFrame, key: str, order: Sequence[str], col: str, out: str, drop_first: bool = True, **split) -> DataFrame:
     """Add the previous row's ``col`` within the key; rows without one are dropped unless
     ``drop_first`` is false."""
-    steps = ordered_steps(df.where(F.col(key).isNotNull()), [key], order, carry=[col], time_col=order[0], **split)
+    steps = ordered_steps(df.where(F.col(key).isNotNull()), [key], order, carry=[col], **split)
     steps = steps.withColumnRenamed(f"prev_{col}", out).drop("seq")
     return steps.where(F.col(out).isNotNull()) if drop_first else steps

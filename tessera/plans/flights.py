@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.clock import clock_minutes
 from tessera.functions.flags import flag_over, is_one, safe_ratio
@@ -20,16 +21,30 @@ from tessera.operators.quantiles import nearest_quantiles
 from tessera.operators.relational import above_median
 from tessera.schemas import FLIGHT_CLEAN_COLUMNS, FLIGHT_KEPT_COLUMNS, FLIGHT_RAW, FLIGHT_RAW_NAMES
 from tessera.session import shared_dir, use_utc
-from tessera.sources.files import sink_parquet
+from tessera.sources.files import scan_csv, sink_parquet
 from tessera.sources.tables import table
 
 LATE_MINUTES = 15
 
 
 def read_raw_legs(spark: SparkSession, folder: str, name: str = "flight_legs") -> DataFrame:
-    """The raw extract with its declared column types, columns taken by name."""
+    """The raw extract with its declared column types, columns taken by name.
+
+    Columns that the extract lacks are left out; a job that needs one of them fails.
+    """
     raw = table(spark, folder, name)
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FLIGHT_RAW.fields])
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FLIGHT_RAW.fields if f.name in raw.columns])
+
+
+def read_legs_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The raw extract from headed CSV files of one layout, in any column order.
+
+    Columns are taken by name; those unknown to the extract are ignored.
+    """
+    types = {f.name: f.dataType for f in FLIGHT_RAW.fields}
+    header = scan_csv(spark, path).columns
+    schema = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header])
+    return scan_csv(spark, path, schema, [c for c in types if c in header])
 
 
 def _calendar_date(year: str, month: str, day: str):
@@ -65,11 +80,6 @@ def legs(spark: SparkSession, folder: str) -> DataFrame:
     return clean_legs(read_raw_legs(spark, folder))
 
 
-def leg_rows(spark: SparkSession, folder: str) -> int:
-    """Rows in the raw extract: an upper bound on the completed legs (reads no column data)."""
-    return table(spark, folder, "flight_legs").count()
-
-
 def ingest(raw: DataFrame, output: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the cleaned legs as Parquet (no shuffle) and return the written table."""
     sink_parquet(clean_legs(raw), output, partition_by)

@@ -73,11 +73,6 @@ def placements(spark: SparkSession, folder: str) -> DataFrame:
     return valid_placements(read_export(spark, folder))
 
 
-def export_rows(spark: SparkSession, folder: str) -> int:
-    """Lines in the export: an upper bound on the valid placements (reads no column data)."""
-    return read_export(spark, folder).count()
-
-
 def _export_text(instant) -> str:
     return instant.strftime("%Y-%m-%d %H:%M:%S")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.flags import safe_ratio
 from tessera.functions.timestamps import hour_of, whole_seconds_between
 from tessera.operators.sequences import ordered_steps
-from tessera.plans.placements import VALID_PLACEMENTS_SQL, export_rows, placements
+from tessera.plans.placements import VALID_PLACEMENTS_SQL, placements
 
 USER_ORDER = ["timestamp", "pixel_color", "coordinate"]
 SESSION_GAP_S = 900
@@ -34,7 +34,7 @@ def _opens(gap_s: int):
 def with_gaps(p: DataFrame, **split) -> DataFrame:
     """Each placement with ``gap_s``: whole seconds since the user's previous placement
     (truncated; null on the user's first)."""
-    steps = ordered_steps(p, ["user_id"], USER_ORDER, carry=["timestamp"], terms={"gap_s": _gap}, time_col="timestamp", **split)
+    steps = ordered_steps(p, ["user_id"], USER_ORDER, carry=["timestamp"], terms={"gap_s": _gap}, **split)
     return steps.drop("prev_timestamp", "cum_gap_s")
 
 
@@ -47,7 +47,6 @@ def with_sessions(p: DataFrame, gap_s: int = SESSION_GAP_S, **split) -> DataFram
         USER_ORDER,
         carry=["timestamp"],
         terms={"gap_s": _gap, "opens": _opens(gap_s)},
-        time_col="timestamp",
         **split,
     )
     return steps.withColumn("session", F.col("cum_opens").cast("int")).drop("prev_timestamp", "cum_gap_s", "cum_opens")
@@ -69,12 +68,12 @@ def session_table(p: DataFrame, gap_s: int = SESSION_GAP_S, **split) -> DataFram
 def user_event_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid placement with the whole seconds since the same user's previous one."""
     p = placements(spark, folder)
-    return with_gaps(p, rows_bound=export_rows(spark, folder)).select("user_id", "timestamp", "pixel_color", "x", "y", "gap_s")
+    return with_gaps(p).select("user_id", "timestamp", "pixel_color", "x", "y", "gap_s")
 
 
 def user_sessions(spark: SparkSession, folder: str, gap_s: int = SESSION_GAP_S) -> DataFrame:
     """Each user's whole history split into sessions at gaps over ``gap_s`` seconds."""
-    return session_table(placements(spark, folder), gap_s, rows_bound=export_rows(spark, folder)).select(
+    return session_table(placements(spark, folder), gap_s).select(
         "user_id", "session", "start", "end", "placements", "active_s", "idle_before_s"
     )
 
@@ -109,7 +108,7 @@ def same_spot(p: DataFrame, min_pixels: int = 50, max_ratio: float = 0.05) -> Da
 
 def fast_cadence_users(spark: SparkSession, folder: str, min_pixels: int = 50, max_mean_gap_s: float = 305) -> DataFrame:
     """Accounts placing at a scripted cadence over their whole history."""
-    return fast_cadence(placements(spark, folder), min_pixels, max_mean_gap_s, rows_bound=export_rows(spark, folder))
+    return fast_cadence(placements(spark, folder), min_pixels, max_mean_gap_s)
 
 
 def same_spot_users(spark: SparkSession, folder: str, min_pixels: int = 50, max_ratio: float = 0.05) -> DataFrame:
@@ -120,7 +119,7 @@ def same_spot_users(spark: SparkSession, folder: str, min_pixels: int = 50, max_
 def irregular_users(spark: SparkSession, folder: str) -> DataFrame:
     """Users caught by either irregularity rule, with which rules caught them."""
     p = placements(spark, folder)
-    fast = fast_cadence(p, rows_bound=export_rows(spark, folder)).select("user_id", F.col("num_pixels").alias("_n1"), "mean_gap_s")
+    fast = fast_cadence(p).select("user_id", F.col("num_pixels").alias("_n1"), "mean_gap_s")
     spot = same_spot(p).select("user_id", F.col("num_pixels").alias("_n2"), "ratio")
     both = fast.join(spot, on="user_id", how="full_outer")
     return both.select(
@@ -136,7 +135,7 @@ def irregular_users(spark: SparkSession, folder: str) -> DataFrame:
 def user_activity_summary(spark: SparkSession, folder: str, gap_s: int = SESSION_GAP_S) -> DataFrame:
     """One profile row per user: volume, first and last placement, distinct cells and
     colours, and number of sessions."""
-    rows = with_sessions(placements(spark, folder), gap_s, rows_bound=export_rows(spark, folder))
+    rows = with_sessions(placements(spark, folder), gap_s)
     return rows.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("pixels"),
         F.min("timestamp").alias("first_seen"),
@@ -163,7 +162,7 @@ def top_users(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 def gap_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps between a user's consecutive placements in one-minute buckets; 3600 s and more
     share the last bucket."""
-    gaps = with_gaps(placements(spark, folder), rows_bound=export_rows(spark, folder)).where(F.col("gap_s").isNotNull())
+    gaps = with_gaps(placements(spark, folder)).where(F.col("gap_s").isNotNull())
     bucket = F.when(F.col("gap_s") >= 3600, F.lit(3600)).otherwise(F.floor(F.col("gap_s") / 60) * 60).cast("bigint")
     return gaps.groupBy(bucket.alias("bucket_s")).agg(
         F.count(F.lit(1)).alias("gaps"), F.count_distinct("user_id").alias("users")
@@ -314,7 +313,7 @@ def user_behavior_clusters(spark: SparkSession, folder: str, k: int = 6, seed: i
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    prof = behaviour_profiles(placements(spark, folder), rows_bound=export_rows(spark, folder))
+    prof = behaviour_profiles(placements(spark, folder))
     pipe = Pipeline(
         stages=[
             VectorAssembler(inputCols=BEHAVIOUR_FEATURES, outputCol="_raw"),

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import canvas, flight_models, flight_network, flight_times, flights, users, window_report
+from tessera.schemas import FLIGHT_KEPT_COLUMNS
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +58,7 @@ def test_approximate_percentiles_within_rank_error(spark, sf001):
 
 
 def test_approximate_top_cells(spark, sf001):
-    est = canvas.approx_top_cells(spark, sf001, sample_rows=20_000).collect()
+    est = canvas.approx_top_cells(spark, sf001).collect()
     exact = {(r.x, r.y): r.placements for r in canvas.final_canvas(spark, sf001).collect()}
     total = sum(exact.values())
     ck = sorted(exact.values(), reverse=True)[19]
@@ -111,6 +112,35 @@ def test_clusters_and_attribution_cover_their_inputs(spark, data_dir):
     assert utc.count() == flights.legs(spark, folder).count()
 
 
+def test_weather_needs_other_legs_at_both_airports(spark, scratch_dir):
+    from tests.tables import leg, write_legs
+
+    day = 5
+    rows = [leg(day, "0900", 1, 2, WEATHER_DELAY=20.0), leg(day, "1000", 1, 3), leg(day, "1100", 4, 5, WEATHER_DELAY=20.0)]
+    rows += [leg(day, "1200", 4, 6, WEATHER_DELAY=20.0), leg(day, "1300", 5, 7)]
+    write_legs(scratch_dir, rows)
+    found = flight_times.weather_delay_attribution(spark, scratch_dir).collect()
+    # The legs 1-2 and 4-6 end where no other leg tells about the weather.
+    assert {(r.ORIGIN_AIRPORT_ID, r.DEST_AIRPORT_ID): r.attributed_to for r in found} == {
+        (1, 2): "undetermined", (4, 5): "origin", (4, 6): "undetermined",
+    }
+
+
+def test_legs_from_csv_by_column_name(spark, sf001, scratch_dir):
+    raw = flights.read_raw_legs(spark, sf001).limit(200).cache()
+    needed = {*FLIGHT_KEPT_COLUMNS, "YEAR", "MONTH", "DAY_OF_MONTH"}
+    unneeded = [c for c in raw.columns if c not in needed]
+    path = os.path.join(scratch_dir, "extract")
+    raw.drop(*unneeded).select(F.lit("a, b").alias("remark"), *reversed(raw.drop(*unneeded).columns)).write.option(
+        "header", True
+    ).csv(path)
+    read = flights.read_legs_csv(spark, path)
+    assert "remark" not in read.columns
+    columns = ["FL_DATE", "TAIL_NUM", "DEP_TIME", "ARR_DELAY", "ORIGIN_AIRPORT_ID"]
+    got, expected = (sorted(map(str, flights.clean_legs(x).select(columns).collect())) for x in (read, raw))
+    assert got == expected
+
+
 def test_zone_offsets_from_leg_clocks(spark, scratch_dir):
     import datetime as dt
 

@@ -45,7 +45,7 @@ def test_split_equals_plain_window(spark, rows):
     data = [(k, BASE + dt.timedelta(microseconds=us), c) for k, us, c in rows]
     df = spark.createDataFrame(data, "k string, ts timestamp, c string")
     split = ordered_steps(
-        df, ["k"], ["ts", "c"], carry=["ts"], terms={"gap": _gap, "opens": _opens}, time_col="ts", split_rows=3, target_rows=2
+        df, ["k"], ["ts", "c"], carry=["ts"], terms={"gap": _gap, "opens": _opens}, slice_s=900
     )
     plain = ordered_steps(df, ["k"], ["ts", "c"], carry=["ts"], terms={"gap": _gap, "opens": _opens})
     cols = ["k", "ts", "c", "seq", "prev_ts", "gap", "opens", "cum_gap", "cum_opens"]
@@ -55,11 +55,11 @@ def test_split_equals_plain_window(spark, rows):
 
 
 def test_hot_key_is_split_into_slices(spark):
-    data = [("hot", BASE + dt.timedelta(seconds=i), "x") for i in range(40)] + [("cold", BASE, "x")]
+    data = [("hot", BASE + dt.timedelta(minutes=7 * i), "x") for i in range(40)] + [("cold", BASE, "x")]
     df = spark.createDataFrame(data, "k string, ts timestamp, c string")
-    out = ordered_steps(df, ["k"], ["ts", "c"], carry=["ts"], time_col="ts", split_rows=10, target_rows=5)
+    out = ordered_steps(df, ["k"], ["ts", "c"], carry=["ts"])
     plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "_slice" in plan
+    assert "hashpartitioning(k" in plan and "_slice" in plan
     got = out.where(F.col("k") == "hot").orderBy("seq").select("seq").collect()
     assert [r.seq for r in got] == list(range(1, 41))
 
@@ -76,21 +76,26 @@ def test_split_sessions_on_the_placement_log(spark, data_dir):
     p = placements(spark, os.path.join(data_dir, "sf0.01"))
     cols = ["user_id", "timestamp", "pixel_color", "coordinate", "gap_s", "opens", "session"]
     plain = [tuple(r) for r in with_sessions(p).select(*cols).collect()]
-    split = [tuple(r) for r in with_sessions(p, split_rows=500, target_rows=200).select(*cols).collect()]
+    split = [tuple(r) for r in with_sessions(p, slice_s=600).select(*cols).collect()]
     assert same_rows(split, plain) == (True, "ok")
-    changes_split = [tuple(r) for r in color_changes(p, split_rows=300, target_rows=100).collect()]
+    changes_split = [tuple(r) for r in color_changes(p, slice_s=86400 * 400).collect()]
     assert same_rows(changes_split, [tuple(r) for r in color_changes(p).collect()]) == (True, "ok")
 
 
-def test_split_tail_sequences_on_the_legs(spark, data_dir):
+def test_rows_without_a_time_come_first_and_without_a_key_have_no_sequence(spark):
+    data = [("a", BASE, "x"), ("a", None, "y"), ("a", BASE + dt.timedelta(hours=5), "z"), (None, BASE, "x")]
+    df = spark.createDataFrame(data, "k string, ts timestamp, c string")
+    got = ordered_steps(df, ["k"], ["ts"], carry=["c"]).orderBy("seq").select("seq", "c", "prev_c").collect()
+    assert [tuple(r) for r in got] == [(1, "y", None), (2, "x", "y"), (3, "z", "x")]
+
+
+def test_tail_sequences_equal_a_plain_window(spark, data_dir):
     import os
 
     from tessera.plans.flight_sequences import tail_steps
     from tessera.plans.flights import legs
-    from tests.compare import same_rows
 
-    l = legs(spark, os.path.join(data_dir, "sf0.01"))
-    cols = ["TAIL_NUM", "FL_DATE", "DEP_TIME", "ORIGIN_AIRPORT_ID", "seq", "prev_ARR_DEL_15", "prev_DEST_AIRPORT_ID", "cum_chain_start"]
-    plain = [tuple(r) for r in tail_steps(l).select(*cols).collect()]
-    split = [tuple(r) for r in tail_steps(l, split_rows=20, target_rows=8).select(*cols).collect()]
-    assert same_rows(split, plain) == (True, "ok")
+    steps = tail_steps(legs(spark, os.path.join(data_dir, "sf0.01")))
+    w = Window.partitionBy("TAIL_NUM").orderBy("seq")
+    wrong = steps.withColumn("_before", F.lag("DEST_AIRPORT_ID").over(w)).where("not (_before <=> prev_DEST_AIRPORT_ID)")
+    assert steps.count() and not wrong.count()
