@@ -86,12 +86,24 @@ def test_repeated_lines_go_but_first_ones_stay(docs, rows):
             if (lines[a], lines[b]) in seen:
                 gone |= {a, b}
             seen.add((lines[a], lines[b]))
+        for a in filled:
+            if len(words_of(lines[a])) >= 5 or len(lines[a].encode()) >= 60:
+                gone |= {a} if lines[a] in seen else set()
+                seen.add(lines[a])
         expected[i] = text if not gone else "\n".join(x for k, x in enumerate(lines) if k not in gone)
     got = line_dedup.drop_repeated_lines(docs)
     assert got.columns == [*docs.columns, "n_lines", "n_removed"]
     assert {r.doc_id: r.text for r in got.collect()} == expected
 
 
+def test_a_repeated_long_line_goes_by_itself(spark):
+    # Made-up texts: one sentence between lines that differ, and as a text of its own.
+    long, unspaced = "Some words under some licence.", "許可" * 10
+    texts = [f"a\n{long}\nshort\nb", f"c\n{long}\nd\nshort", long, unspaced, f"e\n{unspaced}\nf"]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {0: texts[0], 1: "c\nd\nshort", 2: "", 3: unspaced, 4: "e\nf"}
+
+
 def test_repeated_substrings(docs, rows):
     texts = [(i, (t or "").encode()) for i, t in rows]
     starts = Counter(t[k : k + 200] for _, t in texts for k in range(len(t) - 199))
