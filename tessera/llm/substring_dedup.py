@@ -7,6 +7,8 @@
 3. Each bucket is indexed by a run-compressed Burrows-Wheeler transform. Match lengths are
    looked up at the ends of its runs only and stream from there: inside a run, the match of
    the next byte's suffix is one shorter (Gagie, Navarro and Prezza, 2020).
+   A gram with very many passages would make one bucket as large as the corpus; its windows are
+   compared by their hashes instead, one row each.
 4. Windows with a match as long as they are, or in a passage that occurs again, are removed.
 
 Matches are judged on the given texts and never cross documents.
@@ -27,6 +29,8 @@ from tessera.llm.texts import Rolling, pieces
 
 GRAM = 40
 LEAST = 200
+#: Passages of one gram that are indexed together; those of more frequent grams never meet.
+FREQUENT = 2000
 LOW = np.uint64((1 << 32) - 1)
 
 
@@ -111,21 +115,54 @@ def long_matches(texts: list[bytes], least: int) -> np.ndarray:
     return longest >= least
 
 
-def drop_repeated_substrings(docs: DataFrame, least: int = LEAST) -> DataFrame:
+def _repeated_windows(passages: DataFrame, least: int) -> DataFrame:
+    """(name, edges) of the windows that ``passages`` (name, passage, n) have more than once."""
+
+    def deal(batches):
+        rolling = Rolling()
+        for batch in batches:
+            for first, data, bounds in pieces(batch.column("passage"), 1 << 19):
+                hashes = rolling.load(data).grams(least)
+                text = np.searchsorted(bounds, np.arange(len(hashes)), "right") - 1
+                own = np.flatnonzero(np.arange(len(hashes)) + least <= bounds[text + 1])
+                rows = pa.array(first + text[own])
+                yield pa.record_batch(
+                    [
+                        pa.array(hashes[own].view(np.int64)),
+                        batch.column("name").take(rows),
+                        pa.array(own - bounds[text[own]]),
+                        batch.column("n").take(rows),
+                    ],
+                    ["window", "name", "place", "n"],
+                )
+
+    windows = passages.select("name", "passage", "n").mapInArrow(deal, "window long, name long, place long, n long")
+    again = windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
+    return (
+        windows.join(again.hint("merge"), "window", "left_semi")
+        .groupBy("name")
+        .agg(F.flatten(F.collect_list(F.array("place", F.col("place") + 1))).alias("edges"))
+    )
+
+
+def drop_repeated_substrings(docs: DataFrame, least: int = LEAST, frequent: int = FREQUENT) -> DataFrame:
     """``docs`` (unique long doc_id, string text) with every byte cut that lies in a string of
     ``least`` bytes that also starts anywhere else, in the same document or another.
 
     Returns (doc_id, n_bytes, n_removed, n_spans, kept), where ``kept`` has the bytes left.
     Overlapping occurrences count. Null texts are empty; rows without an id are left out, and
-    of a repeated id each row loses what either has repeated.
+    of a repeated id each row loses what either has repeated. Grams with more than ``frequent``
+    passages are searched window by window, with the same result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc"), F.coalesce("text", F.lit("")).alias("text")).where(
         "doc is not null"
     )
     passages = _passages(docs, least)
-    again = passages.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    again = passages.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
+    # Passages of frequent grams go on without their gram.
+    gram = F.when(F.col("n") <= frequent, F.col("gram")).alias("gram")
     marked = (
-        passages.join(again.hint("merge"), "gram").groupBy("doc").agg(F.collect_list(F.struct("gram", "start", "windows")).alias("at"))
+        passages.join(again.hint("merge"), "gram").groupBy("doc").agg(F.collect_list(F.struct(gram, "start", "windows")).alias("at"))
     )
     # Both joins with the texts use this one exchange.
     by_doc = docs.repartition("doc")
@@ -136,7 +173,10 @@ def drop_repeated_substrings(docs: DataFrame, least: int = LEAST) -> DataFrame:
         .select("doc", "at.*", F.substring("data", (F.col("at.start") + 1).cast("int"), size.cast("int")).alias("passage"))
         .withColumn("name", F.xxhash64("gram", "passage"))
     )
-    distinct = found.groupBy("gram", "name").agg(F.first("passage").alias("passage"), F.count("*").alias("n"))
+    # A condition on a count is applied after the exchange, so both kinds of passages share it.
+    distinct = found.groupBy("gram", "name").agg(
+        F.first("passage").alias("passage"), F.count("*").alias("n"), F.count("gram").alias("n_indexed")
+    )
 
     def index(pdf: pd.DataFrame) -> pd.DataFrame:
         texts, spans = pdf["passage"].tolist(), []
@@ -153,9 +193,11 @@ def drop_repeated_substrings(docs: DataFrame, least: int = LEAST) -> DataFrame:
         return pd.DataFrame({"name": pdf["name"], "edges": spans})[[len(x) > 0 for x in spans]]
 
     repeated = (
-        distinct.withColumn("bucket", F.pmod("gram", F.lit(max(64, docs.count() // 250))))
+        distinct.where("n_indexed > 0")
+        .withColumn("bucket", F.pmod("gram", F.lit(max(64, docs.count() // 250))))
         .groupBy("bucket")
         .applyInPandas(index, "name long, edges array<long>")
+        .unionByName(_repeated_windows(distinct.where("n_indexed = 0"), least))
     )
     cuts = (
         found.select("doc", "start", "name")

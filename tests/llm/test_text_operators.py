@@ -104,7 +104,8 @@ def test_a_repeated_long_line_goes_by_itself(spark):
     assert {r.doc_id: r.text for r in got.collect()} == {0: texts[0], 1: "c\nd\nshort", 2: "", 3: unspaced, 4: "e\nf"}
 
 
-def test_repeated_substrings(docs, rows):
+@pytest.mark.parametrize("frequent", [substring_dedup.FREQUENT, 3, 0])
+def test_repeated_substrings(docs, rows, frequent):
     texts = [(i, (t or "").encode()) for i, t in rows]
     starts = Counter(t[k : k + 200] for _, t in texts for k in range(len(t) - 199))
     expected = {}
@@ -114,7 +115,7 @@ def test_repeated_substrings(docs, rows):
             if starts[t[k : k + 200]] > 1:
                 gone[k : k + 200] = b"\1" * 200
         expected[i] = (sum(gone), bytes(x for x, g in zip(t, gone) if not g))
-    got = substring_dedup.drop_repeated_substrings(docs).collect()
+    got = substring_dedup.drop_repeated_substrings(docs, frequent=frequent).collect()
     assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in got} == expected
 
 
