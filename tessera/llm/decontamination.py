@@ -1,11 +1,12 @@
 """Passages of benchmark items in documents.
 
 Every word votes with the 64 bits of its hash, and a window's SimHash has the bits that most of
-its words have. Documents are read in windows a little shorter than the items, at steps small
-enough that one window lies inside any copy of an item; the item's fingerprints are those of
-its own windows at each offset within a step. Fingerprints within seven bits of each other
+its words have. Documents are read in windows of up to half an item, at steps small enough that one
+window lies beside any single edit of a copy; the item's fingerprints are those of its own
+windows at every offset. Fingerprints within seven bits of each other
 agree in one of four 16-bit blocks but for one bit at most, so an index of each block finds
-all of them. What it finds is compared with the item word for word, by weighted shingles.
+all of them. What it finds is compared with the item word for word, by weighted shingles, on spans that
+begin and end where the two have words in common.
 """
 
 from __future__ import annotations
@@ -17,21 +18,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.texts import FOLDED, Rolling, mix, pieces, words
+from tessera.llm.texts import BASE, FOLDED, Rolling, mix, pieces, words
 
 RADIUS = 7
 BLOCKS = 4
 #: Words of a window; the step between windows is a quarter of that.
 WINDOWS = [1, 2, 3, *(k << e for e in range(1, 11) for k in (2, 3))]
 #: Items that one pass over the documents looks for.
-ITEMS_A_PASS = 20_000
+ITEMS_A_PASS = 5_000
+#: Words of a shingle.
+WIDTH = 5
+#: From this many words on, a copy can have an edit in its middle and still be similar.
+LONG = 32
 FOUND = "array<struct<item_id: long, start: long, words: long, similarity: double>>"
 
 
 def _window(length: int) -> tuple[int, int]:
-    """Words and step of the largest window that fits an item at every offset in a step."""
+    """Words and step of the largest window that fits the unedited part of a copy at any place.
+
+    That is half of a long item; a short one can only lose a fifth of its shingles at its ends.
+    """
+    whole = length // 2 if length >= LONG else length - max(0, length - WIDTH + 1) // 5
     fitting = [(w, max(1, w // 4)) for w in WINDOWS]
-    return max((w, step) for w, step in fitting if w + step - 1 <= length)
+    return max((w, step) for w, step in fitting if w + step - 1 <= whole)
 
 
 def _simhashes(hashes: np.ndarray, window: int, starts: np.ndarray, sums: np.ndarray | None = None) -> np.ndarray:
@@ -60,9 +69,9 @@ class Items:
             for k, (i, j) in enumerate(zip(at, at[1:])):
                 if i < j:
                     window, step = _window(int(j - i))
-                    offsets = np.arange(step)
+                    offsets = np.arange(j - i - window + 1)
                     prints = _simhashes(hashes[i:j], window, offsets)
-                    groups.setdefault((window, step), []).append((prints, np.full(step, len(self.ids)), offsets))
+                    groups.setdefault((window, step), []).append((prints, np.full(len(offsets), len(self.ids)), offsets))
                     self.ids.append(ids[first + k])
                     self.hashes.append(hashes[i:j])
                     self.lengths.append(sizes[i:j])
@@ -98,20 +107,51 @@ class Items:
                 place = np.repeat(first[value[some]] - np.cumsum(n) + n, n) + np.arange(n.sum())
                 here, there = np.repeat(some, n), listed[place]
                 near = np.bitwise_count(own[here] ^ prints[there]) <= RADIUS
-                pairs.append(np.stack([starts[here[near]] - offsets[there[near]], items[there[near]], starts[here[near]]]))
-            for start, item, seen in np.unique(np.concatenate(pairs, axis=1), axis=1).T.tolist():
-                text = int(np.searchsorted(at, seen, "right")) - 1
-                low, high = max(start, int(at[text])), min(start + len(self.hashes[item]), int(at[text + 1]))
-                likeness = weighted_similarity(
-                    hashes[low:high], sizes[low:high], self.hashes[item], self.lengths[item]
-                )
-                if likeness > found[text].get(item, {"similarity": 0})["similarity"]:
-                    place = {"item_id": self.ids[item], "start": low - int(at[text]), "words": high - low}
-                    found[text][item] = place | {"similarity": likeness}
+                seen = starts[here[near]]
+                text = np.searchsorted(at, seen, "right") - 1
+                pairs.append(np.stack([text, items[there[near]], seen - offsets[there[near]]]))
+            tried = set()
+            for text, item, start in np.unique(np.concatenate(pairs, axis=1), axis=1).T.tolist():
+                first, last = int(at[text]), int(at[text + 1])
+                for low, high in _spans(hashes, self.hashes[item], start, first, last):
+                    best = found[text].get(item, {"similarity": 0})["similarity"]
+                    if best == 1 or (text, item, low, high) in tried:
+                        continue
+                    tried.add((text, item, low, high))
+                    likeness = weighted_similarity(hashes[low:high], sizes[low:high], self.hashes[item], self.lengths[item])
+                    if likeness > best:
+                        place = {"item_id": self.ids[item], "start": low - first, "words": high - low}
+                        found[text][item] = place | {"similarity": likeness}
         return [list(x.values()) for x in found]
 
 
-def weighted_similarity(a: np.ndarray, a_sizes: np.ndarray, b: np.ndarray, b_sizes: np.ndarray, width: int = 5) -> float:
+def _spans(hashes: np.ndarray, item: np.ndarray, start: int, first: int, last: int) -> list[tuple[int, int]]:
+    """Where a copy of ``item`` that is aligned with ``start`` may begin and end in a text.
+
+    Besides the item's own length, these are the outermost shingles that both have, within a
+    few words and within a quarter of the item from where it would begin and end.
+    """
+
+    def shingled(own: np.ndarray) -> np.ndarray:
+        n = max(0, len(own) - WIDTH + 1)
+        total = np.zeros(n, np.uint64)
+        for k in range(WIDTH):
+            total = total * np.uint64(BASE) + own[k : k + n]
+        return total
+
+    low, high = max(start, first), min(start + len(item), last)
+    lows, highs = [low], [high]
+    own = shingled(item)
+    for slack in (3, len(item) // 4):
+        begin, end = max(start - slack, first), min(start + len(item) + slack, last)
+        shared = np.flatnonzero(np.isin(shingled(hashes[begin:end]), own))
+        if len(shared):
+            lows.append(begin + int(shared[0]))
+            highs.append(begin + int(shared[-1]) + WIDTH)
+    return [(i, j) for i in dict.fromkeys(lows) for j in dict.fromkeys(highs) if i < j]
+
+
+def weighted_similarity(a: np.ndarray, a_sizes: np.ndarray, b: np.ndarray, b_sizes: np.ndarray, width: int = WIDTH) -> float:
     """Jaccard similarity of two word sequences' shingles, each weighing as many as its bytes.
 
     A shingle that occurs several times counts as often. Sequences shorter than ``width`` are

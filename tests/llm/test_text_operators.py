@@ -202,6 +202,22 @@ def test_benchmark_passages(spark, docs, rows):
     assert not {r.item_id for r in got} - {1, 2}
 
 
+def test_edited_copies_of_benchmark_items_are_found(spark):
+    # Made-up items, copied with other first words, or with one word more or less.
+    pick = random.Random(8)
+    vocabulary = ["".join(pick.choices("abcdefghij", k=6)) for _ in range(3000)]
+    items, texts = [], []
+    for k in range(60):
+        item = pick.choices(vocabulary, k=pick.randint(60, 90))
+        at, around = pick.randint(1, len(item) - 2), pick.choices(vocabulary, k=90)
+        items.append((k, " ".join(item)))
+        for copy in (["other", "words", *item[2:]], item[:at] + item[at + 1 :], [*item[:at], "more", *item[at:]]):
+            texts.append((len(texts), " ".join([*around[: 20 + k], *copy, *around[20 + k :]])))
+    docs, benchmark = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    got = decontamination.with_benchmark_passages(docs, benchmark).selectExpr("doc_id", "inline(passages)").collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(k, k // 3) for k in range(len(texts))}
+
+
 def test_packing_is_gapless_and_whole(docs, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
