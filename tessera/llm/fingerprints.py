@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from tessera.llm.texts import Rolling, pieces
 
 WIDTH = 8
-WINDOW = 57
+#: Small, so that short texts keep several hashes, too.
+WINDOW = 8
+#: Texts whose fingerprints are in memory at once.
+ROWS = 1000
 
 
 def window_minima(keys: np.ndarray, window: int) -> np.ndarray:
@@ -59,25 +62,46 @@ def _of_texts(column: pa.Array, rolling: Rolling, width: int, window: int) -> li
     return found
 
 
-def add_fingerprints(docs: DataFrame, columns: dict[str, str], width: int = WIDTH, window: int = WINDOW) -> DataFrame:
+def _share(x: str | None, y: str | None) -> float:
+    if x is None or y is None:
+        return 0.0
+    x, y = (np.unique(np.frombuffer(bytes.fromhex(text), ">u4")[::2]) for text in (x, y))
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return both / (len(x) + len(y) - both) if len(x) or len(y) else 1.0
+
+
+def add_fingerprints(
+    docs: DataFrame,
+    columns: dict[str, str],
+    width: int = WIDTH,
+    window: int = WINDOW,
+    near: dict[str, tuple[str, str]] | None = None,
+) -> DataFrame:
     """Replace text columns (the keys) by fingerprints (columns named by the values).
 
     A fingerprint is a string of 16 hex digits for each kept hash: eight of the hash, eight
     of its place in bytes, in order of place. Equal texts have equal fingerprints. A text
     shorter than ``width`` has one hash, of all of it; an empty or null text has the empty
-    fingerprint.
+    fingerprint. ``near`` names columns for the likeness of two fingerprints each, which takes
+    less memory here than in a step of its own.
     """
+    near = near or {}
     kept = [f for f in docs.schema if f.name not in columns and f.name not in columns.values()]
 
     def fingerprint(batches):
         rolling = Rolling()
         for batch in batches:
-            out = batch.select([f.name for f in kept])
-            for text, name in columns.items():
-                out = out.append_column(name, pa.array(_of_texts(batch.column(text), rolling, width, window), pa.string()))
-            yield out
+            for part in (batch.slice(k, ROWS) for k in range(0, len(batch), ROWS)):
+                out = part.select([f.name for f in kept])
+                for text, name in columns.items():
+                    out = out.append_column(name, pa.array(_of_texts(part.column(text), rolling, width, window), pa.string()))
+                for name, (a, b) in near.items():
+                    pairs = zip(out.column(a).to_pylist(), out.column(b).to_pylist())
+                    out = out.append_column(name, pa.array([_share(x, y) for x, y in pairs], pa.float64()))
+                yield out
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + [f"`{c}` string" for c in columns.values()]
+    fields += [f"`{c}` double" for c in near]
     return docs.select(*(F.col(f"`{f.name}`") for f in kept), *columns).mapInArrow(fingerprint, ", ".join(fields))
 
 
@@ -89,16 +113,6 @@ def likeness(a: str | Column, b: str | Column) -> Column:
 
     @F.pandas_udf("double")
     def share(left: pd.Series, right: pd.Series) -> pd.Series:
-        def hashes(text: str) -> np.ndarray:
-            return np.unique(np.frombuffer(bytes.fromhex(text), ">u4")[::2])
-
-        def one(x: str | None, y: str | None) -> float:
-            if x is None or y is None:
-                return 0.0
-            x, y = hashes(x), hashes(y)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            return both / (len(x) + len(y) - both) if len(x) or len(y) else 1.0
-
-        return pd.Series([one(x, y) for x, y in zip(left, right)], dtype="float64")
+        return pd.Series([_share(x, y) for x, y in zip(left, right)], dtype="float64")
 
     return share(a, b)

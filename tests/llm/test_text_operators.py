@@ -163,6 +163,16 @@ def test_fingerprints_of_equal_and_odd_texts(docs, rows):
     assert all(r.same == 1 for r in alike)
 
 
+def test_short_texts_share_fingerprints_with_edited_copies(spark):
+    # Made-up texts; the copy has another last quarter.
+    pick = random.Random(6)
+    texts = ["".join(pick.choices("abcdefgh ", k=n)) for n in range(20, 128)]
+    rows = [(t, t[: len(t) - len(t) // 4] + "".join(pick.choices("uvwxyz", k=len(t) // 4))) for t in texts]
+    found = fingerprints.add_fingerprints(spark.createDataFrame(rows, "a string, b string"), {"a": "x", "b": "y"}, near={"near": ("x", "y")})
+    got = found.select("near", fingerprints.likeness("x", "y").alias("same")).collect()
+    assert all(r.near == r.same > 0 for r in got)
+
+
 def test_languages_of_held_out_texts(spark):
     # Made-up languages: each has its own letters and endings.
     pick = random.Random(2)
