@@ -1,10 +1,10 @@
 """Scores of documents under an n-gram model of the whole corpus (stupid backoff).
 
-The score of a word after another is the share of the pair among all pairs that start alike,
-f(a b) / f(a); for a pair that the corpus has only once, it is 0.4 times the word's share of
-all words (Brants et al., 2007).
+The score of a word after others is the share of the n-gram among all that start alike,
+f(a b c) / f(a b); for an n-gram that the corpus has only once, it is 0.4 times the score after
+one word less, down to the word's share of all words (Brants et al., 2007).
 
-Documents are read in blocks. Each block sends its distinct words and pairs with their counts
+Documents are read in blocks. Each block sends its distinct n-grams with their counts
 to buckets by hash, where the counts of all blocks are summed; each gets the sums back in the
 order in which it asked. Keys are packed, so a frequent word is one entry a block.
 """
@@ -24,14 +24,17 @@ from tessera.llm.texts import BASE, FOLDED, Rolling, mix, pieces, words
 from tessera.session import shared_dir
 
 BACKOFF = 0.4
-#: Pairs that occur less often are scored by their second word alone.
-LEAST_PAIRS = 2
+#: Words of the longest n-grams.
+ORDER = 3
+#: N-grams that occur less often are scored without their first word.
+LEAST = 2
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words, of the pair that ends at each, and bounds of each text's words.
+def _grams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Hashes of the n-grams that end at each word, from one word up to ``order``; how many words
+    each has before it in its text; and bounds of each text's words.
 
-    A text's first word has no pair; its hash there is that of the word itself.
+    A hash means nothing where the text has too few words before.
     """
     rolling, found, sizes = Rolling(), [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
     for _, data, bounds in pieces(texts):
@@ -39,11 +42,12 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         found.append(rolling.load(data, FOLDED).of(starts, ends))
         sizes.append(np.diff(at))
     single, bounds = np.concatenate(found), np.cumsum(np.concatenate(sizes))
-    pair = single.copy()
-    pair[1:] = mix(single[:-1] * np.uint64(BASE) + single[1:])
-    first = bounds[:-1][np.diff(bounds) > 0]
-    pair[first] = single[first]
-    return single, pair, bounds
+    before, grams = np.arange(len(single)) - np.repeat(bounds[:-1], np.diff(bounds)), [single]
+    for _ in range(1, order):
+        longer = single.copy()
+        longer[1:] = mix(grams[-1][:-1] * np.uint64(BASE) + single[1:])
+        grams.append(longer)
+    return grams, before, bounds
 
 
 def _buckets(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -52,20 +56,20 @@ def _buckets(keys: np.ndarray, buckets: int) -> np.ndarray:
     return np.append(np.searchsorted(keys, edges), len(keys))
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """(doc_id, n_words, log_score, mean_log_score) for every row of ``docs`` (doc_id, text).
 
     Words are runs of characters other than ASCII white space, with A-Z read as a-z. A null
     text or one without words has a score of 0 over 0 words and a null mean. Repeated rows
-    count, and are scored, each time.
+    count, and are scored, each time. ``order`` is the number of words of the longest n-grams.
     """
     spark = docs.sparkSession
     path = shared_dir(spark, "language_model")
 
     def block(batches):
         for batch in batches:
-            single, _, _ = _grams(batch.column("text"))
-            values = [uuid.uuid4().int >> 65, len(single), batch.column("doc_id").to_pylist(), batch.column("text")]
+            _, before, _ = _grams(batch.column("text"), 1)
+            values = [uuid.uuid4().int >> 65, len(before), batch.column("doc_id").to_pylist(), batch.column("text")]
             kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string())]
             texts = pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), values[3])
             yield pa.record_batch(
@@ -82,8 +86,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def ask(batches):
         for batch in batches:
             for name, texts in zip(batch.column("block").to_pylist(), batch.column("texts")):
-                single, pair, _ = _grams(texts.values)
-                keys, counts = np.unique(np.concatenate([single, pair[pair != single]]), return_counts=True)
+                grams, before, _ = _grams(texts.values, order)
+                keys, counts = np.unique(np.concatenate([g[before >= n] for n, g in enumerate(grams)]), return_counts=True)
                 at = _buckets(keys, buckets)
                 # The bucket tells the upper bits of its keys; the 40 below the first six tell them apart.
                 low = (keys >> np.uint64(18)).view(np.uint8).reshape(-1, 8)[:, :5]
@@ -114,16 +118,21 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def score(batches):
         for batch in batches:
             for ids, texts, totals in zip(*(batch.column(c) for c in ("ids", "texts", "totals"))):
-                single, pair, bounds = _grams(texts.values)
-                keys = np.unique(np.concatenate([single, pair[pair != single]]))
+                grams, before, bounds = _grams(texts.values, order)
+                keys = np.unique(np.concatenate([g[before >= n] for n, g in enumerate(grams)]))
                 total = np.frombuffer(b"".join(totals.as_py() or []), "<f4").astype(float)
-                seen = total[np.searchsorted(keys, single)] if len(keys) else total
-                both = total[np.searchsorted(keys, pair)] if len(keys) else total
-                before = np.concatenate([[1.0], seen[:-1]])[: len(seen)]
-                known = (pair != single) & (both >= LEAST_PAIRS)
-                backoff = np.where(pair == single, 1.0, BACKOFF)
-                logs = np.log(np.where(known, both / before, backoff * seen / max(n_words, 1)))
-                sums = np.concatenate([[0.0], np.cumsum(logs)])
+                shares, shorter = np.zeros(len(before)), np.zeros(len(before))
+                for n, gram in enumerate(grams):
+                    own = np.flatnonzero(before >= n)
+                    seen = np.zeros(len(before))
+                    seen[own] = total[np.searchsorted(keys, gram[own])]
+                    if n:
+                        known = seen[own] >= LEAST
+                        shares[own] = np.where(known, seen[own] / shorter[own - 1], BACKOFF * shares[own])
+                    else:
+                        shares = seen / max(n_words, 1)
+                    shorter = seen
+                sums = np.concatenate([[0.0], np.cumsum(np.log(shares))])
                 sums = sums[bounds[1:]] - sums[bounds[:-1]]
                 yield pa.record_batch([ids.values, pa.array(np.diff(bounds)), pa.array(sums)], ["doc_id", "n_words", "log_score"])
 
@@ -134,5 +143,5 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's score under the word pairs of all documents."""
+    """Every document's score under the n-grams of all documents."""
     return score_documents(spark.read.parquet(os.path.join(folder, "documents.parquet")))

@@ -131,18 +131,21 @@ def test_matches_by_the_compressed_index():
         assert substring_dedup.long_matches(texts, least).tolist() == expected
 
 
-def test_language_model_scores(docs, rows):
+@pytest.mark.parametrize("order", [2, language_model.ORDER])
+def test_language_model_scores(docs, rows, order):
     lists = {i: words_of(t) for i, t in rows}
-    single = Counter(w for x in lists.values() for w in x)
-    pairs = Counter(p for x in lists.values() for p in zip(x, x[1:]))
-    total = sum(single.values())
+    counts = Counter(tuple(x[k : k + n]) for x in lists.values() for n in range(1, order + 1) for k in range(len(x) - n + 1))
+    total = sum(map(len, lists.values()))
 
     def score(x, k):
-        if k and pairs[x[k - 1], x[k]] > 1:
-            return math.log(pairs[x[k - 1], x[k]] / single[x[k - 1]])
-        return math.log((0.4 if k else 1) * single[x[k]] / total)
-
-    for r in language_model.score_documents(docs).collect():
+        longest = min(k + 1, order)
+        for n in range(longest, 1, -1):
+            own = tuple(x[k - n + 1 : k + 1])
+            if counts[own] > 1:
+                return math.log(0.4 ** (longest - n) * counts[own] / counts[own[:-1]])
+        return math.log(0.4 ** (longest - 1) * counts[x[k],] / total)
+
+    for r in language_model.score_documents(docs, order).collect():
         own = lists[r.doc_id]
         assert r.n_words == len(own)
         assert r.log_score == pytest.approx(sum(score(own, k) for k in range(len(own))), rel=1e-5)
