@@ -47,8 +47,10 @@ def ordered_steps(
     carry: Sequence[str] = (),
     terms: Mapping[str, Term] | None = None,
     slice_s: int = SLICE_SECONDS,
+    descending: Sequence[str] = (),
 ) -> DataFrame:
-    """Walk each key's rows in ``order`` (ascending, nulls first).
+    """Walk each key's rows in ``order`` (ascending, nulls first; reversed for the columns
+    also named in ``descending``, which the first one can't be).
 
     The first ``order`` column is a timestamp or a date. Rows with a null key belong to no
     sequence and are left out. Adds:
@@ -63,7 +65,8 @@ def ordered_steps(
     keys, order, carry = list(keys), list(order), list(carry)
     x = df.dropna(subset=keys).withColumn(_SLICE, _slice_number(df, order[0], slice_s))
 
-    w = Window.partitionBy(*keys, _SLICE).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    directed = [F.col(c).desc_nulls_last() if c in descending else F.col(c).asc_nulls_first() for c in order]
+    w = Window.partitionBy(*keys, _SLICE).orderBy(*directed)
     x = x.withColumn(_LROW, F.row_number().over(w))
     for c in carry:
         x = x.withColumn(f"_lp_{c}", F.lag(c).over(w))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import coordinate_part, user_key
 from tessera.functions.timestamps import parse_utc_export
 from tessera.operators.relational import check_window, time_window
-from tessera.schemas import PLACEMENT_RAW
+from tessera.schemas import PLACEMENT_LINES, PLACEMENT_RAW
 from tessera.session import shared_dir, use_utc
 from tessera.sources.files import scan_csv, sink_parquet
 from tessera.sources.tables import table
@@ -28,8 +28,9 @@ def read_export(spark: SparkSession, folder: str, name: str = "placement_log") -
 
 
 def read_export_csv(spark: SparkSession, paths) -> DataFrame:
-    """The raw export as headed CSV files, with the declared all-text schema."""
-    return scan_csv(spark, paths, schema=PLACEMENT_RAW, enforce_header=False)
+    """The raw export as headed CSV files, with the declared all-text schema; a file whose
+    header differs fails."""
+    return scan_csv(spark, paths, schema=PLACEMENT_RAW)
 
 
 def parse_export(raw: DataFrame) -> DataFrame:
@@ -108,64 +109,69 @@ def keyed(valid: DataFrame, method: str = "xxhash64") -> DataFrame:
     return valid.select("timestamp", user_key("user_id", method).alias("user_id"), "pixel_color", "coordinate", "x", "y")
 
 
-def key_collisions(valid: DataFrame, method: str = "xxhash64") -> DataFrame:
-    """Keys shared by more than one user text (expected empty). A partial aggregate per
-    key, so it is cheap even with a hot account."""
+def key_collisions(raw: DataFrame, method: str = "xxhash64") -> DataFrame:
+    """Keys shared by more than one user text (expected empty). Reads only ``user_id``; a busy
+    account shrinks to one row before the shuffle."""
     return (
-        valid.groupBy(user_key("user_id", method).alias("key"))
-        .agg(F.min("user_id").alias("lo"), F.max("user_id").alias("hi"))
-        .where(F.col("lo") != F.col("hi"))
+        raw.select("user_id")
+        .distinct()
+        .groupBy(user_key("user_id", method).alias("key"))
+        .agg(F.count(F.lit(1)).alias("users"))
+        .where(F.col("key").isNotNull() & (F.col("users") > 1))
     )
 
 
-def ingest(
-    raw: DataFrame,
-    output: str,
-    quarantine: str,
-    method: str = "xxhash64",
-    check_keys: bool = True,
-    partition_by_day: bool = True,
-) -> DataFrame:
-    """Parse the export into the placements table and set aside unparseable lines.
-
-    Writes ``output`` (timestamp, user_id key, pixel_color, coordinate, x, y) as Parquet with
-    microsecond timestamps, and ``quarantine`` (the raw line plus ``reject_reason``). A map-only
-    job: no shuffle. With ``partition_by_day`` the table is laid out in ``day=`` folders
-    (UTC date), so time-window queries on it read only the days they need. With
-    ``check_keys`` a key shared by two user texts stops the ingest. Returns the written
-    table's six columns.
+def ingest(raw: DataFrame, output: str, method: str = "xxhash64", check_keys: bool = True) -> DataFrame:
+    """Parse the export into a stored table; lines that do not parse are set aside in it.
+
+    One pass writes every line once, as Parquet with microsecond timestamps: placements
+    (timestamp, user_id key, pixel_color, coordinate, x, y) under ``rejected=false``, laid out
+    by UTC ``day``, and the raw text of other lines with its ``reject_reason`` under
+    ``rejected=true``. A map-only job: no shuffle. With ``check_keys`` a key shared by two user
+    texts stops the ingest before anything is written. Returns the placements.
     """
     spark = raw.sparkSession
     use_utc(spark)
-    parsed = parse_export(raw)
-    if check_keys:
-        clash = key_collisions(valid_placements(raw), method).limit(1).count()
-        if clash:
-            raise RuntimeError("two user ids share a 64-bit key; re-run with another key method")
-    good = parsed.where(F.col("reject_reason").isNull()).select(
-        F.col("ts").alias("timestamp"),
-        user_key("user_id", method).alias("user_id"),
+    if check_keys and key_collisions(raw, method).limit(1).count():
+        raise RuntimeError("two user ids share a 64-bit key; re-run with another key method")
+    bad = F.col("reject_reason").isNotNull()
+    lines = parse_export(raw).select(
+        F.when(~bad, F.col("ts")).alias("timestamp"),
+        F.when(~bad, user_key("user_id", method)).alias("user_id"),
         "pixel_color",
         "coordinate",
-        "x",
-        "y",
+        F.when(~bad, F.col("x")).alias("x"),
+        F.when(~bad, F.col("y")).alias("y"),
+        F.when(bad, F.col("raw_timestamp")).alias("raw_timestamp"),
+        F.when(bad, F.col("user_id")).alias("raw_user_id"),
+        "reject_reason",
+        bad.alias("rejected"),
+        F.when(~bad, F.to_date("ts")).alias("day"),
     )
-    bad = parsed.where(F.col("reject_reason").isNotNull()).select(
-        F.col("raw_timestamp").alias("timestamp"), "user_id", "pixel_color", "coordinate", "reject_reason"
+    sink_parquet(lines, output, partition_by=["rejected", "day"])
+    return stored_placements(spark, output)
+
+
+def stored_placements(spark: SparkSession, path: str) -> DataFrame:
+    """The placements of a table that ``ingest`` wrote."""
+    use_utc(spark)
+    lines = spark.read.schema(PLACEMENT_LINES).parquet(path)
+    return lines.where(~F.col("rejected")).select(*PLACEMENT_COLUMNS)
+
+
+def rejected_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The raw lines that ``ingest`` set aside, with the reason of each."""
+    lines = spark.read.schema(PLACEMENT_LINES).parquet(path)
+    return lines.where("rejected").select(
+        F.col("raw_timestamp").alias("timestamp"), F.col("raw_user_id").alias("user_id"),
+        "pixel_color", "coordinate", "reject_reason",
     )
-    if partition_by_day:
-        sink_parquet(good.withColumn("day", F.to_date("timestamp")), output, partition_by=["day"])
-    else:
-        sink_parquet(good, output)
-    sink_parquet(bad, quarantine)
-    return spark.read.parquet(output).select(*PLACEMENT_COLUMNS)
-
-
-def ingest_placements(spark: SparkSession, folder: str, output: str | None = None, quarantine: str | None = None) -> DataFrame:
-    """Ingest ``<folder>/placement_log.parquet`` into a placements table under the shared
-    checkpoint folder (or the given paths) and return it."""
-    base = shared_dir(spark, "placements")
-    return ingest(read_export(spark, folder), output or f"{base}/placements", quarantine or f"{base}/rejected")
+
+
+def ingest_placements(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Ingest ``<folder>/placement_log.parquet`` into a stored table under the shared
+    checkpoint folder (or at ``output``) and return its placements."""
+    return ingest(read_export(spark, folder), output or shared_dir(spark, "placements"))
 
 
 def window_slice(

@@ -116,9 +116,8 @@ def same_spot_users(spark: SparkSession, folder: str, min_pixels: int = 50, max_
     return same_spot(placements(spark, folder), min_pixels, max_ratio)
 
 
-def irregular_users(spark: SparkSession, folder: str) -> DataFrame:
+def irregular(p: DataFrame) -> DataFrame:
     """Users caught by either irregularity rule, with which rules caught them."""
-    p = placements(spark, folder)
     fast = fast_cadence(p).select("user_id", F.col("num_pixels").alias("_n1"), "mean_gap_s")
     spot = same_spot(p).select("user_id", F.col("num_pixels").alias("_n2"), "ratio")
     both = fast.join(spot, on="user_id", how="full_outer")
@@ -132,6 +131,11 @@ def irregular_users(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def irregular_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that place at a scripted cadence or keep to the same few cells."""
+    return irregular(placements(spark, folder))
+
+
 def user_activity_summary(spark: SparkSession, folder: str, gap_s: int = SESSION_GAP_S) -> DataFrame:
     """One profile row per user: volume, first and last placement, distinct cells and
     colours, and number of sessions."""

@@ -14,6 +14,23 @@ PLACEMENT_RAW = T.StructType(
     ]
 )
 
+# The stored placements table: typed columns of placements, raw text of rejected lines.
+PLACEMENT_LINES = T.StructType(
+    [
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("pixel_color", T.StringType()),
+        T.StructField("coordinate", T.StringType()),
+        T.StructField("x", T.IntegerType()),
+        T.StructField("y", T.IntegerType()),
+        T.StructField("raw_timestamp", T.StringType()),
+        T.StructField("raw_user_id", T.StringType()),
+        T.StructField("reject_reason", T.StringType()),
+        T.StructField("rejected", T.BooleanType()),
+        T.StructField("day", T.DateType()),
+    ]
+)
+
 PALETTE = T.StructType(
     [T.StructField("pixel_color", T.StringType()), T.StructField("color_name", T.StringType())]
 )

@@ -203,15 +203,13 @@ def test_window_report_equals_its_parts(spark, data_dir, subset):
 
 def test_ingest_keys_and_quarantine(spark, data_dir, scratch_dir):
     folder = os.path.join(data_dir, "odd")
-    out = placements.ingest(
-        placements.read_export(spark, folder), os.path.join(scratch_dir, "p"), os.path.join(scratch_dir, "q")
-    )
+    out = placements.ingest(placements.read_export(spark, folder), os.path.join(scratch_dir, "p"))
     valid = placements.placements(spark, folder)
     assert out.count() == valid.count()
     assert out.select("user_id").distinct().count() == valid.select("user_id").distinct().count()
     pairs = valid.select("user_id", placements.user_key("user_id").alias("k")).distinct()
     assert pairs.count() == pairs.select("k").distinct().count()
-    rejected = spark.read.parquet(os.path.join(scratch_dir, "q"))
+    rejected = placements.rejected_lines(spark, os.path.join(scratch_dir, "p"))
     assert rejected.count() + out.count() == placements.read_export(spark, folder).count()
     assert rejected.where(F.col("reject_reason").isNull()).count() == 0
     assert "day" not in out.columns and os.path.isdir(os.path.join(scratch_dir, "p"))

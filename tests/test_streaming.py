@@ -93,7 +93,7 @@ def test_ingest_stream_exactly_once(spark, scratch_dir):
     _land(landing, rows[50:] + late, 50)
     placement_streams.ingest_stream(spark, landing, out, out + "_bad", cp, max_files_per_trigger=1)
     got = [tuple(r) for r in placement_streams.ingest_stream(spark, landing, out, out + "_bad", cp).collect()]
-    expected = [tuple(r) for r in placements.ingest(placements.read_export(spark, table_dir), os.path.join(scratch_dir, "b"), os.path.join(scratch_dir, "bq")).collect()]
+    expected = [tuple(r) for r in placements.ingest(placements.read_export(spark, table_dir), os.path.join(scratch_dir, "b")).collect()]
     assert same_rows(got, expected)[0]
     assert spark.read.parquet(out + "_bad").count() == 1
 
