@@ -120,7 +120,7 @@ def distinct_counts(df: DataFrame, keys: Sequence[str], col: str, name: str, cou
     return df.groupBy(*keys).agg(F.count_distinct(target).alias(name))
 
 
-def flag_counts(df: DataFrame, keys: Sequence[str], condition: Column, total: str, hits: str) -> DataFrame:
+def flag_counts(df: DataFrame, keys: Sequence[str | Column], condition: Column, total: str, hits: str) -> DataFrame:
     """Rows and rows matching ``condition`` per key (or globally with no keys)."""
     aggs = [F.count(F.lit(1)).alias(total), F.count_if(F.coalesce(condition, F.lit(False))).alias(hits)]
     return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.clock import clock_minutes
-from tessera.functions.flags import flag_over, is_one, safe_ratio
+from tessera.functions.flags import safe_ratio
+from tessera.operators.cleaning import assemble_date, flag_over, parse_hhmm, project, to_flags
 from tessera.operators.quantiles import nearest_quantiles
-from tessera.operators.relational import above_median
+from tessera.operators.relational import above_median, exclude_flagged, flag_counts
 from tessera.schemas import FLIGHT_CLEAN_COLUMNS, FLIGHT_KEPT_COLUMNS, FLIGHT_RAW, FLIGHT_RAW_NAMES
 from tessera.session import shared_dir, use_utc
 from tessera.sources.files import scan_csv, sink_parquet
@@ -47,31 +47,14 @@ def read_legs_csv(spark: SparkSession, path: str) -> DataFrame:
     return scan_csv(spark, path, schema, [c for c in types if c in header])
 
 
-def _calendar_date(year: str, month: str, day: str):
-    built = F.make_date(F.col(year), F.col(month), F.col(day))
-    parts_present = F.col(year).isNotNull() & F.col(month).isNotNull() & F.col(day).isNotNull()
-    # make_date raises on an impossible date under ANSI mode; the guard keeps that true
-    # when ANSI mode is off, so a bad date never turns into a silent null.
-    return F.when(parts_present & built.isNull(), F.raise_error(F.lit("impossible calendar date in the flight extract"))).otherwise(built)
-
-
 def clean_legs(raw: DataFrame, late_min: float = LATE_MINUTES) -> DataFrame:
     """Completed legs with the cleaned 41 columns; a map-only projection and filter."""
-    completed = raw.where(~is_one("CANCELLED") & ~is_one("DIVERTED"))
-    cols = []
-    for c in FLIGHT_KEPT_COLUMNS:
-        if c in ("DEP_TIME", "ARR_TIME"):
-            cols.append(clock_minutes(c).alias(c))
-        elif c in ("CANCELLED", "DIVERTED"):
-            cols.append(is_one(c).alias(c))
-        else:
-            cols.append(F.col(c))
-    cols += [
-        _calendar_date("YEAR", "MONTH", "DAY_OF_MONTH").alias("FL_DATE"),
-        flag_over("DEP_DELAY", late_min).alias("DEP_DEL_15"),
-        flag_over("ARR_DELAY", late_min).alias("ARR_DEL_15"),
-    ]
-    return completed.select(*cols)
+    completed = exclude_flagged(to_flags(raw, ["CANCELLED", "DIVERTED"]), ["CANCELLED", "DIVERTED"])
+    cleaned = parse_hhmm(completed, ["DEP_TIME", "ARR_TIME"])
+    cleaned = assemble_date(cleaned, "YEAR", "MONTH", "DAY_OF_MONTH", "FL_DATE")
+    cleaned = flag_over(cleaned, "DEP_DELAY", "DEP_DEL_15", late_min)
+    cleaned = flag_over(cleaned, "ARR_DELAY", "ARR_DEL_15", late_min)
+    return project(cleaned, FLIGHT_CLEAN_COLUMNS)
 
 
 def legs(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,16 +76,14 @@ def ingest_flights(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def departure_rates(l: DataFrame) -> DataFrame:
-    per_airport = l.groupBy(F.col("ORIGIN_AIRPORT_ID").alias("airport_id")).agg(
-        F.count(F.lit(1)).alias("departures"), F.count_if("DEP_DEL_15").alias("late_departures")
-    )
+    origin = F.col("ORIGIN_AIRPORT_ID").alias("airport_id")
+    per_airport = flag_counts(l, [origin], F.col("DEP_DEL_15"), "departures", "late_departures")
     return above_median(per_airport, "departures").withColumn("dep_rate", safe_ratio("late_departures", "departures"))
 
 
 def arrival_rates(l: DataFrame) -> DataFrame:
-    per_airport = l.groupBy(F.col("DEST_AIRPORT_ID").alias("airport_id")).agg(
-        F.count(F.lit(1)).alias("arrivals"), F.count_if("ARR_DEL_15").alias("late_arrivals")
-    )
+    destination = F.col("DEST_AIRPORT_ID").alias("airport_id")
+    per_airport = flag_counts(l, [destination], F.col("ARR_DEL_15"), "arrivals", "late_arrivals")
     return above_median(per_airport, "arrivals").withColumn("arr_rate", safe_ratio("late_arrivals", "arrivals"))
 
 

@@ -14,6 +14,7 @@ from tessera.functions.flags import safe_ratio
 from tessera.functions.timestamps import hour_of, whole_seconds_between
 from tessera.operators.sequences import ordered_steps
 from tessera.plans.placements import VALID_PLACEMENTS_SQL, placements
+from tessera.session import shared_dir
 
 USER_ORDER = ["timestamp", "pixel_color", "coordinate"]
 SESSION_GAP_S = 900
@@ -317,7 +318,10 @@ def user_behavior_clusters(spark: SparkSession, folder: str, k: int = 6, seed: i
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    prof = behaviour_profiles(placements(spark, folder))
+    # Scaling and clustering read the profiles many times; the placements are read once.
+    path = shared_dir(spark, "behaviour_profiles")
+    behaviour_profiles(placements(spark, folder)).write.parquet(path)
+    prof = spark.read.parquet(path)
     pipe = Pipeline(
         stages=[
             VectorAssembler(inputCols=BEHAVIOUR_FEATURES, outputCol="_raw"),

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.quantiles import nearest_quantiles
-from tessera.operators.relational import check_window, label_colors, modes, time_window
-from tessera.plans.placements import VALID_PLACEMENTS_SQL, palette, placements, placements_between
+from tessera.operators.relational import check_window, distinct_counts, first_seen, label_colors, modes, time_window, top_k, value_counts
+from tessera.plans.placements import VALID_PLACEMENTS_SQL, ingest_placements, palette, placements, placements_between
 from tessera.plans.users import SESSION_GAP_S, with_sessions
 
 DEFAULT_START = "2022-04-03 15:00"
@@ -41,10 +41,7 @@ def most_placed(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAU
 
 
 def rank_colors(w: DataFrame, pal: DataFrame, k: int = 3) -> DataFrame:
-    per_color = w.groupBy("pixel_color").agg(F.count_distinct("user_id").alias("users"))
-    order = [F.col("users").desc(), F.col("pixel_color").asc()]
-    top = per_color.orderBy(*order).limit(k)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    ranked = top_k(distinct_counts(w, ["pixel_color"], "user_id", "users"), "users", ["pixel_color"], k, "rank")
     return label_colors(ranked, pal).select("rank", "pixel_color", "color_name", "users")
 
 
@@ -83,7 +80,7 @@ def activity_percentiles(
 ) -> DataFrame:
     """Nearest-rank percentiles of placements per active user in the window."""
     w = _window(spark, folder, start, end, "none")
-    counts = w.groupBy("user_id").agg(F.count(F.lit(1)).alias("pixels"))
+    counts = value_counts(w, ["user_id"], "pixels")
     return nearest_quantiles(counts, "pixels", probs, value_col="pixels")
 
 
@@ -98,7 +95,7 @@ def approx_activity_percentiles(
     """Percentiles of placements per active user from Spark's mergeable quantile sketch
     (rank error about 1 / ``accuracy`` of the users), one pass with no global sort."""
     w = _window(spark, folder, start, end, "none")
-    counts = w.groupBy("user_id").agg(F.count(F.lit(1)).alias("pixels"))
+    counts = value_counts(w, ["user_id"], "pixels")
     est = counts.agg(F.percentile_approx("pixels", list(probs), accuracy).alias("_q"))
     probs_col = F.array(*[F.lit(float(p)) for p in probs])
     return est.select(F.posexplode(probs_col).alias("_i", "prob"), "_q").select(
@@ -108,7 +105,7 @@ def approx_activity_percentiles(
 
 def count_first_time_users(p: DataFrame, start, end) -> DataFrame:
     s, e = check_window(start, end)
-    firsts = p.groupBy("user_id").agg(F.min("timestamp").alias("_first"))
+    firsts = first_seen(p, "user_id", "timestamp", "_first")
     return firsts.where((F.col("_first") > F.lit(s)) & (F.col("_first") < F.lit(e))).agg(
         F.count(F.lit(1)).alias("users")
     )
@@ -120,28 +117,25 @@ def first_time_users(spark: SparkSession, folder: str, start=DEFAULT_START, end=
     return count_first_time_users(placements(spark, folder), start, end)
 
 
-def canvas_window_report(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """The window report in one row: top three colours by users (with names), session
-    summary, activity percentiles and first-time users, each as its own query defines it."""
-    check_window(start, end)
-    p = placements(spark, folder)
-    w = _window(spark, folder, start, end, "none")
-    colors = rank_colors(w, palette(spark, folder), 3).agg(
+def window_summary(p: DataFrame, pal: DataFrame, start, end) -> DataFrame:
+    """The window report in one row, from any table of placements with text or hashed user ids:
+    top three colours by users (with names), session summary, activity percentiles and
+    first-time users, each as its own query defines it."""
+    w = time_window(p, "timestamp", start, end, "none")
+    colors = rank_colors(w, pal, 3).agg(
         F.sort_array(F.collect_list(F.struct("rank", "pixel_color", "color_name"))).alias("_top")
     )
     colors = colors.select(
         F.transform("_top", lambda r: r["pixel_color"]).alias("top_colors"),
         F.transform("_top", lambda r: r["color_name"]).alias("top_color_names"),
     )
-    sessions = session_summary(w)
-    counts = w.groupBy("user_id").agg(F.count(F.lit(1)).alias("pixels"))
+    counts = value_counts(w, ["user_id"], "pixels")
     q = nearest_quantiles(counts, "pixels", ACTIVITY_PROBS, value_col="pixels")
     pct = q.agg(
         *[F.max(F.when(F.col("prob") == p, F.col("pixels"))).alias(f"p{int(round(p * 100))}") for p in ACTIVITY_PROBS]
     )
-    firsts = count_first_time_users(p, start, end)
     # Each part is a one-row result, read as a scalar subquery.
-    s = sessions.select(F.struct("sessions", "avg_session_s", "avg_active_s")).scalar()
+    s = session_summary(w).select(F.struct("sessions", "avg_session_s", "avg_active_s")).scalar()
     q = pct.select(F.struct("p50", "p75", "p90", "p99")).scalar()
     return colors.select(
         "top_colors",
@@ -153,10 +147,16 @@ def canvas_window_report(spark: SparkSession, folder: str, start=DEFAULT_START,
         q["p75"].alias("p75"),
         q["p90"].alias("p90"),
         q["p99"].alias("p99"),
-        firsts.scalar().alias("first_time_users"),
+        count_first_time_users(p, start, end).scalar().alias("first_time_users"),
     )
 
 
+def canvas_window_report(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """The whole window report of an export, which is parsed once into a stored table."""
+    check_window(start, end)
+    return window_summary(ingest_placements(spark, folder), palette(spark, folder), start, end)
+
+
 # Reference SQL (DuckDB) for the default window, over views placement_log and palette.
 
 _W = (

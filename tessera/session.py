@@ -51,38 +51,3 @@ def build_session(app: str = "tessera", master: str | None = None) -> SparkSessi
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
-
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (as ``--py-files`` would).
-
-    Jobs that run Python on executors (the stateful streaming functions) call this once
-    per application. The zipped package is written under the shared checkpoint folder and
-    added with ``addPyFile``. When that folder is not a local-style path (for example an
-    object store), the package is expected to be deployed with the job instead.
-    """
-    import zipfile
-
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
-    target = shared_dir(spark, "pyfiles")
-    if target.startswith("file:"):
-        target = target[len("file:"):]
-    if "://" in target:
-        _SHIPPED.add(sc.applicationId)
-        return
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "tessera.zip")
-    with zipfile.ZipFile(archive, "w") as z:
-        for root, _, files in os.walk(pkg):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(root, name)
-                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)

@@ -107,9 +107,16 @@ def test_clusters_and_attribution_cover_their_inputs(spark, data_dir):
     assert clusters.count() == clusters.select("user_id").distinct().count() == users.top_users(spark, folder, k=10**6).count()
     wx = flight_times.weather_delay_attribution(spark, folder)
     assert wx.count() == flights.legs(spark, folder).where(F.col("WEATHER_DELAY") > 0).count()
-    utc = flight_times.local_to_utc_times(spark, folder)
-    assert utc.where(F.col("origin_offset_min").isNull()).count() == 0
-    assert utc.count() == flights.legs(spark, folder).count()
+
+
+@pytest.mark.parametrize("subset", ["sf0.001", "sf0.01"])
+def test_arrivals_in_utc_agree_with_the_local_clocks(spark, data_dir, subset):
+    folder = os.path.join(data_dir, subset)
+    found = flight_times.local_to_utc_times(spark, folder)
+    assert found.count() == flights.legs(spark, folder).count()
+    # The tables' clocks don't change in the air: legs through the night of a switch are an hour off.
+    offset = [F.unix_seconds(F.from_utc_timestamp(c, F.col("dest_zone"))) - F.unix_seconds(c) for c in ("dep_utc", "arr_utc")]
+    assert found.where(~F.coalesce("arr_clock_matches", F.lit(False)) & (offset[0] == offset[1])).count() == 0
 
 
 def test_weather_needs_other_legs_at_both_airports(spark, scratch_dir):
@@ -141,33 +148,36 @@ def test_legs_from_csv_by_column_name(spark, sf001, scratch_dir):
     assert got == expected
 
 
-def test_zone_offsets_from_leg_clocks(spark, scratch_dir):
+def test_utc_times_in_winter_and_summer(spark, scratch_dir):
     import datetime as dt
 
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-
     from tests.tables import leg, write_legs
 
-    def timed(day, dep, arr, elapsed, o, d, delay=0.0):
-        return leg(day, dep, o, d, dep_delay=delay, CRS_ARR_TIME=arr, ARR_TIME=arr, CRS_ELAPSED_TIME=elapsed, ACTUAL_ELAPSED_TIME=elapsed)
+    def timed(month, dep, arr, elapsed, origin, dest, delay=0.0, arrived=None):
+        return leg(
+            10, dep, origin, dest, dep_delay=delay, MONTH=month, CRS_ARR_TIME=arr, ARR_TIME=arrived or arr,
+            CRS_ELAPSED_TIME=elapsed, ACTUAL_ELAPSED_TIME=elapsed,
+        )
 
-    # Airports in New York (UTC-5 in winter), Chicago (UTC-6) and California (UTC-8).
-    legs = [
+    # Airport 1 is in New York, 2 in Chicago; 9 is not listed and keeps Denver's time.
+    rows = [
         timed(1, "0800", "0930", 150.0, 1, 2),
-        timed(1, "1000", "1200", 240.0, 2, 3),
-        timed(2, "0700", "1500", 300.0, 3, 1),
-        timed(2, "2330", "0100", 150.0, 1, 2),
+        timed(7, "0800", "0930", 150.0, 1, 2),
+        timed(7, "2330", "0100", 150.0, 1, 2, delay=45.0, arrived="0145"),
+        timed(1, "1000", "1030", 90.0, 2, 9),
+        timed(7, "1000", "1030", 90.0, 2, 9),
+        timed(7, "1200", "1800", 240.0, 9, 1),
     ]
-    folder = write_legs(scratch_dir, legs)
-    pq.write_table(
-        pa.table({"airport_id": pa.array([1, 2, 3], pa.int64()), "code": ["AAA", "BBB", "CCC"],
-                  "city_market_id": pa.array([1, 2, 3], pa.int64()), "city_name": ["A, NY", "B, IL", "C, CA"],
-                  "state_abr": ["NY", "IL", "CA"]}),
-        os.path.join(folder, "airports.parquet"),
+    write_legs(scratch_dir, rows)
+    zones = [(1, "America/New_York"), (2, "America/Chicago"), (3, "America/Denver"), (4, "America/Phoenix")]
+    spark.createDataFrame(zones, "airport_id long, time_zone string").write.parquet(
+        os.path.join(scratch_dir, "airport_zones.parquet")
     )
-    rows = flight_times.local_to_utc_times(spark, folder).orderBy("sched_dep_utc").collect()
-    assert [(r.ORIGIN_AIRPORT_ID, r.origin_offset_min) for r in rows][:3] == [(1, -300), (2, -360), (3, -480)]
-    assert rows[0].sched_dep_utc == dt.datetime(2024, 3, 1, 13, 0)
-    assert rows[-1].sched_arr_utc == dt.datetime(2024, 3, 3, 7, 0)
-    assert all(r.arr_clock_matches for r in rows)
+    found = flight_times.local_to_utc_times(spark, scratch_dir).orderBy("sched_dep_utc").collect()
+    assert [r.sched_dep_utc for r in found] == [
+        dt.datetime(2024, 1, 10, 13), dt.datetime(2024, 1, 10, 16),
+        dt.datetime(2024, 7, 10, 12), dt.datetime(2024, 7, 10, 15), dt.datetime(2024, 7, 10, 18), dt.datetime(2024, 7, 11, 3, 30),
+    ]
+    assert found[-1].arr_utc == dt.datetime(2024, 7, 11, 6, 45)
+    assert {r.dest_zone for r in found if r.DEST_AIRPORT_ID == 9} == {"America/Denver"}
+    assert all(r.arr_clock_matches for r in found)

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import types as T
 
-from tessera.sources.files import concat_csv, scan_csv, sink_csv, sink_parquet
+from tessera.sources.files import concat_csv, scan_csv, scan_csv_by_name, sink_csv, sink_parquet
 
 SCHEMA = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("name", T.StringType()), T.StructField("v", T.DoubleType())])
 
@@ -39,6 +39,26 @@ def test_concat_rejects_a_different_header(spark, scratch_dir):
         concat_csv(spark, os.path.join(src, "*.csv"), SCHEMA, output=os.path.join(scratch_dir, "out")).collect()
 
 
+def test_concat_compares_letter_case(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "in")
+    os.makedirs(src)
+    _write(os.path.join(src, "m1.csv"), "a,name,v\n1,x,1.0\n")
+    _write(os.path.join(src, "m2.csv"), "A,name,v\n2,y,2.0\n")
+    with pytest.raises(ValueError, match="m2.csv"):
+        concat_csv(spark, os.path.join(src, "*.csv"), SCHEMA)
+
+
+def test_columns_are_mapped_file_by_file(spark, scratch_dir):
+    _write(os.path.join(scratch_dir, "m1.csv"), 'a,name,v\n1,"Town, ST",1.5\n2,,\n')
+    _write(os.path.join(scratch_dir, "m2.csv"), "v,note,name,a\n2.5,later,x,3\n")
+    pattern = os.path.join(scratch_dir, "*.csv")
+    found = scan_csv_by_name(spark, pattern, SCHEMA).collect()
+    assert sorted(map(tuple, found)) == [(1, "Town, ST", 1.5), (2, None, None), (3, "x", 2.5)]
+    _write(os.path.join(scratch_dir, "m3.csv"), "a,Name,v\n4,x,1.0\n")
+    with pytest.raises(ValueError, match="m3.csv has no column name"):
+        scan_csv_by_name(spark, pattern, SCHEMA)
+
+
 def test_concat_refuses_output_inside_input(spark, scratch_dir):
     src = os.path.join(scratch_dir, "in")
     os.makedirs(src)

@@ -9,6 +9,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import canvas, flights, placements, users
 from tessera.streaming import flights as flight_streams
@@ -111,25 +112,37 @@ def test_flight_streams(spark, scratch_dir):
     expected = flights.legs(spark, table_dir)
     assert same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])[0]
     rates = flight_streams.airport_delay_rates(spark, landing, os.path.join(scratch_dir, "o2"), os.path.join(scratch_dir, "c2"), max_files_per_trigger=1)
-    from pyspark.sql import functions as F
-
     exp = expected.groupBy("ORIGIN_AIRPORT_ID").agg(F.count(F.lit(1)), F.count_if("DEP_DEL_15"), F.try_divide(F.count_if("DEP_DEL_15").cast("double"), F.count(F.lit(1)).cast("double")))
     assert same_rows([tuple(r) for r in rates.collect()], [tuple(r) for r in exp.collect()])[0]
 
 
-def test_session_merge_handles_late_points():
-    m = 1_000_000
-    s = placement_streams.merge_sessions([], [0, 300 * m], 900)
-    s = placement_streams.merge_sessions(s, [2000 * m], 900)
-    assert s == [(0, 300 * m, 2), (2000 * m, 2000 * m, 1)]
-    s = placement_streams.merge_sessions(s, [1150 * m], 900)  # bridges both
-    assert s == [(0, 2000 * m, 4)]
-    assert placement_streams.merge_sessions([], [0, 901 * m], 900) == [(0, 0, 1), (901 * m, 901 * m, 1)]
-    assert placement_streams.merge_sessions([], [0, 900 * m + 999_999], 900) == [(0, 900 * m + 999_999, 2)]
+def test_late_lines_join_and_split_sessions(spark, scratch_dir):
+    base = dt.datetime(2022, 4, 3, 12)
+    landing, out, cp = (os.path.join(scratch_dir, n) for n in ("landing", "out", "cp"))
+
+    def arrive(*times):
+        # Made-up placements of one account, in seconds after the start.
+        number = len(os.listdir(landing)) if os.path.isdir(landing) else 0
+        _land(landing, [(stamp(base, s), "u", "#000000", "1,1") for s in times], number)
+        found = placement_streams.sessions(spark, landing, out, cp).orderBy("start").collect()
+        return [((r.start - base).total_seconds(), (r.end - base).total_seconds(), r.placements) for r in found]
+
+    assert arrive(100, 400) == [(100, 400, 2)]
+    assert arrive(2100) == [(100, 400, 2), (2100, 2100, 1)]
+    assert arrive(1250) == [(100, 2100, 4)]  # joins both
+    assert arrive(3000.999, 3902) == [(100, 3000.999, 5), (3902, 3902, 1)]  # gaps of 900 s and 901 s
+
+
+def test_a_key_of_two_users_stops_the_ingest(spark, scratch_dir, monkeypatch):
+    landing = os.path.join(scratch_dir, "landing")
+    _land(landing, [("2022-04-03 12:00:00 UTC", u, "#000000", "1,1") for u in ("a", "b")], 0)
+    monkeypatch.setattr(placement_streams, "user_key", lambda c, method: F.when(F.col(c).isNotNull(), F.lit(1)))
+    with pytest.raises(RuntimeError):
+        placement_streams.ingest_stream(spark, landing, *(os.path.join(scratch_dir, n) for n in ("out", "bad", "cp")))
 
 
 def test_compaction_keeps_the_view(spark, scratch_dir):
-    from tessera.streaming.common import compact, current_view, latest_batch_rows
+    from tessera.streaming.common import compact, current_view
 
     rows, late = _rows()
     landing, out, cp = (os.path.join(scratch_dir, n) for n in ("landing", "out", "cp"))
@@ -143,9 +156,3 @@ def test_compaction_keeps_the_view(spark, scratch_dir):
     table_dir = write_placements(os.path.join(scratch_dir, "table"), rows + late)
     assert same_rows(got, [tuple(r) for r in canvas.final_canvas(spark, table_dir).collect()])[0]
     assert current_view(spark, out, ["x", "y"]).count() == len(got)
-    s_landing, s_out, s_cp = (os.path.join(scratch_dir, n) for n in ("sl", "so", "sc"))
-    _land(s_landing, rows + late, 0)
-    placement_streams.sessions(spark, s_landing, s_out, s_cp, max_files_per_trigger=2)
-    expected = [tuple(r) for r in latest_batch_rows(spark, s_out, ["user_id"]).collect()]
-    compact(spark, s_out, ["user_id"], rows_per_key=True)
-    assert same_rows([tuple(r) for r in latest_batch_rows(spark, s_out, ["user_id"]).collect()], expected)[0]
