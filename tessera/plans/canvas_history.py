@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.timestamps import hour_of, to_instant
-from tessera.operators.sequences import ordered_steps
-from tessera.plans.placements import VALID_PLACEMENTS_SQL, ingest_placements, placements
+from tessera.operators.relational import distinct_counts, first_seen, label_colors, value_counts
+from tessera.operators.sequences import first_per_key, ordered_steps
+from tessera.plans.placements import VALID_PLACEMENTS_SQL, ingest_placements, palette, placements
 from tessera.plans.users import IRREGULAR_USERS_SQL, irregular
+from tessera.plans.window_report import session_summary
 from tessera.session import shared_dir
 
 
@@ -127,6 +129,49 @@ def pixel_survival(spark: SparkSession, folder: str) -> DataFrame:
     return survival(placements(spark, folder))
 
 
+def days_compared(p: DataFrame, pal: DataFrame) -> DataFrame:
+    """One row for each UTC day with placements: how many, by whom, in which colour most users
+    placed, mean session length, activity percentiles, scripted placements and new cells.
+
+    Sessions and first placements are counted as in the window report; scripted accounts are
+    judged over all days.
+    """
+    dated = p.withColumn("day", F.to_date("timestamp"))
+    counts = value_counts(dated, ["day", "user_id"], "pixels")
+    totals = counts.groupBy("day").agg(F.sum("pixels").alias("placements"), F.count(F.lit(1)).alias("users"))
+    # Nearest ranks in the histogram of each day's counts, which has few different values.
+    rising = Window.partitionBy("day").orderBy("pixels")
+    ranked = value_counts(counts, ["day", "pixels"], "n").select(
+        "day", "pixels", F.sum("n").over(rising).alias("up_to"), F.sum("n").over(Window.partitionBy("day")).alias("all")
+    )
+    at_least = [F.col("up_to") > F.floor(((F.col("all") - 1) * percent + 50) / 100) for percent in (50, 99)]
+    percentiles = ranked.groupBy("day").agg(
+        *(F.min(F.when(reached, F.col("pixels"))).alias(name) for reached, name in zip(at_least, ("p50", "p99")))
+    )
+    colors = distinct_counts(dated, ["day", "pixel_color"], "user_id", "users")
+    top = first_per_key(colors, ["day"], [-F.col("users"), F.col("pixel_color")]).drop("users")
+    newcomers = value_counts(first_seen(dated, "user_id", "day", "day"), ["day"], "first_time_users")
+    cells = value_counts(dated.groupBy("x", "y").agg(F.min("day").alias("day")), ["day"], "new_cells")
+    scripted = counts.join(irregular(p).select("user_id"), "user_id").groupBy("day").agg(F.sum("pixels").alias("irregular_placements"))
+    sessions = session_summary(dated, by=["day"]).select("day", "avg_session_s")
+    found = totals
+    for part in (newcomers, label_colors(top, pal), sessions, percentiles, scripted, cells):
+        found = found.join(part, "day", "left")
+    return found.fillna(0, ["first_time_users", "irregular_placements", "new_cells"]).select(
+        "day", "placements", "users", "first_time_users", F.col("pixel_color").alias("top_color"),
+        F.col("color_name").alias("top_color_name"), "avg_session_s", "p50", "p99", "irregular_placements", "new_cells",
+    )
+
+
+def canvas_study(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The event's days compared, from placements that are ingested once.
+
+    The stored table (at ``output``, or under the shared checkpoint folder) also keeps the lines
+    that do not parse, with the reason.
+    """
+    return days_compared(ingest_placements(spark, folder, output), palette(spark, folder))
+
+
 # Reference SQL (DuckDB) over the view placement_log.
 _P = "WITH p AS (" + VALID_PLACEMENTS_SQL + ")\n"
 
@@ -154,3 +199,28 @@ SELECT user_id, CAST(count(*) AS BIGINT) AS placements, CAST(count(*) FILTER (WH
        avg(epoch_us(until) - epoch_us("timestamp")) / 1e6 AS mean_stood_s
 FROM n GROUP BY user_id
 """
+
+CANVAS_STUDY_SQL = _P + ", bad AS (SELECT user_id FROM (" + IRREGULAR_USERS_SQL + "))" + """
+, q AS (SELECT *, CAST("timestamp" AS DATE) AS day FROM p)
+, n AS (SELECT day, user_id, count(*) AS k FROM q GROUP BY 1, 2)
+, a AS (SELECT day, sum(k) AS placements, count(*) AS users, list_sort(list(k)) AS l,
+               coalesce(sum(k) FILTER (WHERE user_id IN (SELECT user_id FROM bad)), 0) AS irregular FROM n GROUP BY 1)
+, f AS (SELECT day, count(*) AS n FROM (SELECT min(day) AS day FROM q GROUP BY user_id) GROUP BY 1)
+, e AS (SELECT day, count(*) AS n FROM (SELECT min(day) AS day FROM q GROUP BY x, y) GROUP BY 1)
+, c AS (SELECT day, arg_min(pixel_color, (-u, pixel_color)) AS color
+        FROM (SELECT day, pixel_color, count(DISTINCT user_id) AS u FROM q GROUP BY 1, 2) GROUP BY 1)
+, g AS (SELECT day, user_id, "timestamp", pixel_color, coordinate,
+               (epoch_us("timestamp") - epoch_us(lag("timestamp") OVER w)) // 1000000 AS gap
+        FROM q WINDOW w AS (PARTITION BY day, user_id ORDER BY "timestamp", pixel_color, coordinate))
+, s AS (SELECT day, user_id, gap, sum(CASE WHEN gap IS NULL OR gap > 900 THEN 1 ELSE 0 END) OVER
+               (PARTITION BY day, user_id ORDER BY "timestamp", pixel_color, coordinate ROWS UNBOUNDED PRECEDING) AS session FROM g)
+, t AS (SELECT day, avg(length) AS mean FROM (
+          SELECT s.day, coalesce(sum(gap), 0) AS length FROM s JOIN n ON n.day = s.day AND n.user_id = s.user_id AND n.k >= 2
+          GROUP BY s.day, s.user_id, session) GROUP BY 1)
+SELECT a.day, CAST(placements AS BIGINT) AS placements, CAST(users AS BIGINT) AS users,
+       CAST(coalesce(f.n, 0) AS BIGINT) AS first_time_users, color AS top_color, color_name AS top_color_name, mean AS avg_session_s,
+       CAST(l[(users - 1 + 1) // 2 + 1] AS BIGINT) AS p50, CAST(l[((users - 1) * 99 + 50) // 100 + 1] AS BIGINT) AS p99,
+       CAST(irregular AS BIGINT) AS irregular_placements, CAST(coalesce(e.n, 0) AS BIGINT) AS new_cells
+FROM a LEFT JOIN f ON f.day = a.day LEFT JOIN e ON e.day = a.day LEFT JOIN c ON c.day = a.day LEFT JOIN t ON t.day = a.day
+     LEFT JOIN palette ON palette.pixel_color = color
+"""

@@ -7,6 +7,8 @@ then reduces with aggregates that combine map-side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,12 +41,13 @@ def with_gaps(p: DataFrame, **split) -> DataFrame:
     return steps.drop("prev_timestamp", "cum_gap_s")
 
 
-def with_sessions(p: DataFrame, gap_s: int = SESSION_GAP_S, **split) -> DataFrame:
+def with_sessions(p: DataFrame, gap_s: int = SESSION_GAP_S, by: Sequence[str] = (), **split) -> DataFrame:
     """Each placement with ``gap_s``, ``opens`` (1 when it starts a session: no previous
-    placement, or a gap over ``gap_s``) and ``session`` (1, 2, ... per user)."""
+    placement, or a gap over ``gap_s``) and ``session`` (1, 2, ... per user, and per value of
+    the columns in ``by``)."""
     steps = ordered_steps(
         p,
-        ["user_id"],
+        [*by, "user_id"],
         USER_ORDER,
         carry=["timestamp"],
         terms={"gap_s": _gap, "opens": _opens(gap_s)},

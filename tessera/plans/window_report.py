@@ -51,19 +51,22 @@ def color_ranking(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEF
     return rank_colors(_window(spark, folder, start, end, "none"), palette(spark, folder), k)
 
 
-def session_summary(w: DataFrame, gap_s: int = SESSION_GAP_S, min_events: int = 2, **split) -> DataFrame:
+def session_summary(
+    w: DataFrame, gap_s: int = SESSION_GAP_S, min_events: int = 2, by: Sequence[str] = (), **split
+) -> DataFrame:
     """sessions, avg_session_s (opening gap included) and avg_active_s (opening gap left out)
-    over users with at least ``min_events`` placements in ``w``."""
-    rows = with_sessions(w, gap_s, **split)
-    per_session = rows.groupBy("user_id", "session").agg(
+    over users with at least ``min_events`` placements in ``w``; one row for each value of the
+    columns in ``by``, which also part a user's placements."""
+    rows = with_sessions(w, gap_s, by, **split)
+    per_session = rows.groupBy(*by, "user_id", "session").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.coalesce(F.sum("gap_s"), F.lit(0)).alias("_length"),
         F.coalesce(F.sum(F.when(F.col("opens") == 0, F.col("gap_s"))), F.lit(0)).alias("_active"),
     )
     # A user has at most (time span / gap) + 1 sessions, so this per-user window is small.
-    per_session = per_session.withColumn("_user_rows", F.sum("_rows").over(Window.partitionBy("user_id")))
+    per_session = per_session.withColumn("_user_rows", F.sum("_rows").over(Window.partitionBy(*by, "user_id")))
     kept = per_session.where(F.col("_user_rows") >= min_events)
-    return kept.agg(
+    return kept.groupBy(*by).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.avg("_length").alias("avg_session_s"),
         F.avg("_active").alias("avg_active_s"),
