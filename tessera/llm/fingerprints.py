@@ -8,6 +8,8 @@ distance from the start of the shared run.
 
 from __future__ import annotations
 
+from base64 import b64decode, b64encode
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -17,8 +19,9 @@ from pyspark.sql import functions as F
 from tessera.llm.texts import Rolling, pieces
 
 WIDTH = 8
-#: Small, so that short texts keep several hashes, too.
-WINDOW = 8
+#: Small, so that short texts keep several hashes, too, but wide enough for fingerprints to be
+#: shorter than their texts. Texts that share 19 bytes in a row share a kept hash.
+WINDOW = 12
 #: Texts whose fingerprints are in memory at once.
 ROWS = 1000
 
@@ -56,18 +59,25 @@ def _of_texts(column: pa.Array, rolling: Rolling, width: int, window: int) -> li
                 own = hashes[start : end - width + 1]
             else:
                 own = rolling.of(np.array([start]), np.array([end]))[: end - start]
-            kept = winnow(own, window)
-            pairs = np.stack([own[kept] >> np.uint64(32), kept.astype(np.uint64)], axis=1)
-            found.append(pairs.astype(">u4").tobytes().hex())
+            kept = winnow(own, window) if len(own) > window else np.arange(len(own))
+            gaps = np.diff(kept, prepend=0).astype(np.uint64)
+            found.append(b64encode(((own[kept] >> np.uint64(40) << np.uint64(8)) | gaps).astype(">u4").tobytes()).decode())
     return found
 
 
+def kept_hashes(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
+    """The kept hashes of a fingerprint, and their places in bytes."""
+    packed = np.frombuffer(b64decode(fingerprint), ">u4")
+    return packed >> 8, np.cumsum(packed & 255)
+
+
 def _share(x: str | None, y: str | None) -> float:
     if x is None or y is None:
         return 0.0
-    x, y = (np.unique(np.frombuffer(bytes.fromhex(text), ">u4")[::2]) for text in (x, y))
-    both = len(np.intersect1d(x, y, assume_unique=True))
-    return both / (len(x) + len(y) - both) if len(x) or len(y) else 1.0
+    x, y = (kept_hashes(text)[0] for text in (x, y))
+    values, at = np.unique(np.concatenate([x, y]), return_inverse=True)
+    counts = [np.bincount(places, minlength=len(values)) for places in (at[: len(x)], at[len(x) :])]
+    return float(np.minimum(*counts).sum() / np.maximum(*counts).sum()) if len(values) else 1.0
 
 
 def add_fingerprints(
@@ -79,12 +89,15 @@ def add_fingerprints(
 ) -> DataFrame:
     """Replace text columns (the keys) by fingerprints (columns named by the values).
 
-    A fingerprint is a string of 16 hex digits for each kept hash: eight of the hash, eight
-    of its place in bytes, in order of place. Equal texts have equal fingerprints. A text
-    shorter than ``width`` has one hash, of all of it; an empty or null text has the empty
-    fingerprint. ``near`` names columns for the likeness of two fingerprints each, which takes
+    A fingerprint is base64 text with four bytes for each kept hash, in order of place: three of
+    the hash, and one for the distance from the place before, which is at most the window (up to
+    255). Equal texts have equal fingerprints; ``kept_hashes`` reads them. A text with no more
+    hashes than a window keeps them all. A text shorter than ``width`` has one, of all of it; an
+    empty or null text has the empty fingerprint. ``near`` names columns for the likeness of two fingerprints each, which takes
     less memory here than in a step of its own.
     """
+    if window > 255:
+        raise ValueError("a window has at most 255 hashes")
     near = near or {}
     kept = [f for f in docs.schema if f.name not in columns and f.name not in columns.values()]
 
@@ -106,7 +119,7 @@ def add_fingerprints(
 
 
 def likeness(a: str | Column, b: str | Column) -> Column:
-    """The share of kept hashes that two fingerprints have in common (Jaccard, 0 to 1).
+    """The share of kept hashes that two fingerprints have in common (Jaccard with repeats, 0 to 1).
 
     Two empty fingerprints are alike (1); a null one is like nothing (0).
     """
