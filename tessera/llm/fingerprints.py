@@ -59,7 +59,7 @@ def _of_texts(column: pa.Array, rolling: Rolling, width: int, window: int) -> li
                 own = hashes[start : end - width + 1]
             else:
                 own = rolling.of(np.array([start]), np.array([end]))[: end - start]
-            kept = winnow(own, window) if len(own) > window else np.arange(len(own))
+            kept = winnow(own, window) if len(own) > 2 * window else np.arange(len(own))
             gaps = np.diff(kept, prepend=0).astype(np.uint64)
             found.append(b64encode(((own[kept] >> np.uint64(40) << np.uint64(8)) | gaps).astype(">u4").tobytes()).decode())
     return found
@@ -91,8 +91,8 @@ def add_fingerprints(
 
     A fingerprint is base64 text with four bytes for each kept hash, in order of place: three of
     the hash, and one for the distance from the place before, which is at most the window (up to
-    255). Equal texts have equal fingerprints; ``kept_hashes`` reads them. A text with no more
-    hashes than a window keeps them all. A text shorter than ``width`` has one, of all of it; an
+    255). Equal texts have equal fingerprints; ``kept_hashes`` reads them. A text of at most
+    two windows keeps all its hashes. A text shorter than ``width`` has one, of all of it; an
     empty or null text has the empty fingerprint. ``near`` names columns for the likeness of two fingerprints each, which takes
     less memory here than in a step of its own.
     """

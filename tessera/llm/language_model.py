@@ -4,30 +4,32 @@ The score of a word after others is the share of the n-gram among all that start
 f(a b c) / f(a b); for an n-gram that the corpus has only once, it is 0.4 times the score after
 one word less, down to the word's share of all words (Brants et al., 2007).
 
-Documents are read in blocks. Each block sends its distinct n-grams with their counts
-to buckets by hash, where the counts of all blocks are summed; each gets the sums back in the
-order in which it asked. Keys are packed, so a frequent word is one entry a block.
+Documents are dealt into blocks of a few MB. Each block lists its distinct n-grams with their
+counts by hash bucket; a bucket adds up the counts of all blocks and answers each list. So a
+frequent word is one entry for each block, and every n-gram is told apart by 64 bits. Lists are
+packed: sorted hashes as the distances between them, and counts as a bit for each that is one.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
+import zlib
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.texts import BASE, FOLDED, Rolling, mix, pieces, words
-from tessera.session import shared_dir
 
 BACKOFF = 0.4
 #: Words of the longest n-grams.
 ORDER = 3
 #: N-grams that occur less often are scored without their first word.
 LEAST = 2
+#: Characters of text in a block, and words of text for each bucket.
+BLOCK_CHARS = 8_000_000
+BUCKET_WORDS = 1_000_000
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -50,94 +52,115 @@ def _grams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray, n
     return grams, before, bounds
 
 
-def _buckets(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Where the keys of each bucket start among sorted keys."""
-    edges = (np.arange(buckets, dtype=object) * (1 << 64) // buckets).astype(np.uint64)
-    return np.append(np.searchsorted(keys, edges), len(keys))
+def _packed_keys(keys: np.ndarray, start: int) -> bytes:
+    """Sorted 64-bit numbers from ``start`` on: a byte for the width, then the distances."""
+    steps = np.diff(keys, prepend=np.uint64(start))
+    width = max(1, -(-int(steps.max()).bit_length() // 8))
+    return bytes([width]) + steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
 
 
-def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
+def _keys(packed: bytes, start: int) -> np.ndarray:
+    width = packed[0]
+    steps = np.zeros((len(packed) // width, 8), np.uint8)
+    steps[:, :width] = np.frombuffer(packed, np.uint8, offset=1).reshape(-1, width)
+    return np.cumsum(steps.view("<u8")[:, 0], dtype=np.uint64) + np.uint64(start)
+
+
+def _packed_counts(counts: np.ndarray) -> bytes:
+    """A bit for each count that is above one, then those counts."""
+    return np.packbits(counts > 1).tobytes() + counts[counts > 1].astype("<u8").tobytes()
+
+
+def _counts(packed: bytes, n: int) -> np.ndarray:
+    above = np.unpackbits(np.frombuffer(packed, np.uint8, -(-n // 8)), count=n).astype(bool)
+    counts = np.ones(n, np.int64)
+    counts[above] = np.frombuffer(packed, "<u8", offset=-(-n // 8))
+    return counts
+
+
+def score_documents(
+    docs: DataFrame, order: int = ORDER, block_chars: int = BLOCK_CHARS, bucket_words: int = BUCKET_WORDS
+) -> DataFrame:
     """(doc_id, n_words, log_score, mean_log_score) for every row of ``docs`` (doc_id, text).
 
     Words are runs of characters other than ASCII white space, with A-Z read as a-z. A null
     text or one without words has a score of 0 over 0 words and a null mean. Repeated rows
     count, and are scored, each time. ``order`` is the number of words of the longest n-grams.
     """
-    spark = docs.sparkSession
-    path = shared_dir(spark, "language_model")
+    sizes = docs.agg(F.sum(F.length("text")), F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()
+    n_chars, n_words = (size or 0 for size in sizes)
+    n_buckets = max(64, n_words // bucket_words)
+    edges = [k * (1 << 64) // n_buckets for k in range(n_buckets)]
 
-    def block(batches):
+    def pack(batches):
         for batch in batches:
-            _, before, _ = _grams(batch.column("text"), 1)
-            values = [uuid.uuid4().int >> 65, len(before), batch.column("doc_id").to_pylist(), batch.column("text")]
-            kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string())]
-            texts = pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), values[3])
-            yield pa.record_batch(
-                [*(pa.array([v], t) for v, t in zip(values[:3], kinds)), texts], ["block", "n_words", "ids", "texts"]
-            )
-
-    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        block, "block long, n_words long, ids array<long>, texts array<string>"
-    ).write.option("compression", "zstd").parquet(path)
-    blocks = spark.read.parquet(path)
-    n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
-    buckets = max(64, n_words // 1_000_000)
-
-    def ask(batches):
-        for batch in batches:
-            for name, texts in zip(batch.column("block").to_pylist(), batch.column("texts")):
-                grams, before, _ = _grams(texts.values, order)
-                keys, counts = np.unique(np.concatenate([g[before >= n] for n, g in enumerate(grams)]), return_counts=True)
-                at = _buckets(keys, buckets)
-                # The bucket tells the upper bits of its keys; the 40 below the first six tell them apart.
-                low = (keys >> np.uint64(18)).view(np.uint8).reshape(-1, 8)[:, :5]
-                rows = [(k, low[i:j].tobytes(), counts[i:j].astype("<u4").tobytes()) for k, (i, j) in enumerate(zip(at, at[1:])) if i < j]
-                if rows:
-                    own = [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))]
-                    yield pa.record_batch([pa.array([name] * len(rows)), *own], ["block", "bucket", "keys", "counts"])
-
-    def add_up(pdf: pd.DataFrame) -> pd.DataFrame:
-        raw = np.zeros((sum(map(len, pdf["keys"])) // 5, 8), np.uint8)
-        raw[:, :5] = np.frombuffer(b"".join(pdf["keys"]), np.uint8).reshape(-1, 5)
-        _, place = np.unique(raw.view(np.uint64)[:, 0], return_inverse=True)
-        total = np.bincount(place, np.frombuffer(b"".join(pdf["counts"]), "<u4"))[place].astype("<f4")
-        ends = np.cumsum([len(x) // 5 for x in pdf["keys"]])
-        return pd.DataFrame(
-            {"block": pdf["block"], "bucket": pdf["bucket"], "totals": [x.tobytes() for x in np.split(total, ends[:-1])]}
-        )
+            texts = [zlib.compress(x or b"", 1) for x in batch.column("text").to_pylist()]
+            yield batch.set_column(2, "text", pa.array(texts, pa.binary()))
+
+    # The block depends on the row alone, so a task that runs again deals alike.
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chars // block_chars + 1)).alias("block")
+    blocks = docs.select(block, F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
+        pack, "block long, doc_id long, text binary"
+    )
+
+    def grams_of(table: pa.Table):
+        texts = pa.array([zlib.decompress(x) for x in table.column("text").to_pylist()], pa.binary())
+        grams, before, bounds = _grams(texts, order)
+        return grams, before, bounds, np.concatenate([g[before >= n] for n, g in enumerate(grams)])
+
+    def list_grams(table: pa.Table) -> pa.Table:
+        keys, counts = np.unique(grams_of(table)[3], return_counts=True)
+        at = np.append(np.searchsorted(keys, np.array(edges, np.uint64)), len(keys)).tolist()
+        rows = [
+            (k, j - i, _packed_keys(keys[i:j], edges[k]), _packed_counts(counts[i:j]))
+            for k, (i, j) in enumerate(zip(at, at[1:]))
+            if i < j
+        ]
+        columns = list(zip(*rows)) or [(), (), (), ()]
+        name = pa.array([table.column("block")[0].as_py()] * len(rows), pa.int64())
+        kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
+        names = ["block", "bucket", "n", "keys", "counts"]
+        return pa.table([name, *(pa.array(c, t) for c, t in zip(columns, kinds))], names)
+
+    def add_up(table: pa.Table) -> pa.Table:
+        sizes, start = table.column("n").to_pylist(), edges[table.column("bucket")[0].as_py()]
+        keys = np.concatenate([_keys(x, start) for x in table.column("keys").to_pylist()])
+        counts = np.concatenate([_counts(x, n) for x, n in zip(table.column("counts").to_pylist(), sizes)])
+        place = np.unique(keys, return_inverse=True)[1]
+        totals = np.bincount(place, counts)[place].astype(np.int64)
+        answers = [_packed_counts(x) for x in np.split(totals, np.cumsum(sizes)[:-1])]
+        return table.select(["block", "bucket", "n"]).append_column("totals", pa.array(answers, pa.binary()))
 
     answers = (
-        blocks.select("block", "texts")
-        .mapInArrow(ask, "block long, bucket long, keys binary, counts binary")
+        blocks.groupBy("block")
+        .applyInArrow(list_grams, "block long, bucket long, n long, keys binary, counts binary")
         .groupBy("bucket")
-        .applyInPandas(add_up, "block long, bucket long, totals binary")
-        .groupBy("block")
-        .agg(F.transform(F.array_sort(F.collect_list(F.struct("bucket", "totals"))), lambda x: x.totals).alias("totals"))
+        .applyInArrow(add_up, "block long, bucket long, n long, totals binary")
     )
 
-    def score(batches):
-        for batch in batches:
-            for ids, texts, totals in zip(*(batch.column(c) for c in ("ids", "texts", "totals"))):
-                grams, before, bounds = _grams(texts.values, order)
-                keys = np.unique(np.concatenate([g[before >= n] for n, g in enumerate(grams)]))
-                total = np.frombuffer(b"".join(totals.as_py() or []), "<f4").astype(float)
-                shares, shorter = np.zeros(len(before)), np.zeros(len(before))
-                for n, gram in enumerate(grams):
-                    own = np.flatnonzero(before >= n)
-                    seen = np.zeros(len(before))
-                    seen[own] = total[np.searchsorted(keys, gram[own])]
-                    if n:
-                        known = seen[own] >= LEAST
-                        shares[own] = np.where(known, seen[own] / shorter[own - 1], BACKOFF * shares[own])
-                    else:
-                        shares = seen / max(n_words, 1)
-                    shorter = seen
-                sums = np.concatenate([[0.0], np.cumsum(np.log(shares))])
-                sums = sums[bounds[1:]] - sums[bounds[:-1]]
-                yield pa.record_batch([ids.values, pa.array(np.diff(bounds)), pa.array(sums)], ["doc_id", "n_words", "log_score"])
-
-    scored = blocks.join(answers.hint("merge"), "block", "left").select("ids", "texts", "totals")
-    return scored.mapInArrow(score, "doc_id long, n_words long, log_score double").withColumn(
+    def score(own: pa.Table, answers: pa.Table) -> pa.Table:
+        grams, before, bounds, asked = grams_of(own)
+        keys, answers = np.unique(asked), answers.sort_by("bucket")
+        lists = zip(answers.column("totals").to_pylist(), answers.column("n").to_pylist())
+        total = np.concatenate([np.zeros(0), *(_counts(x, n) for x, n in lists)])
+        shares, shorter = np.zeros(len(before)), np.zeros(len(before))
+        for n, gram in enumerate(grams):
+            ends = np.flatnonzero(before >= n)
+            seen = np.zeros(len(before))
+            seen[ends] = total[np.searchsorted(keys, gram[ends])]
+            if n:
+                known = seen[ends] >= LEAST
+                shares[ends] = np.where(known, seen[ends] / shorter[ends - 1], BACKOFF * shares[ends])
+            else:
+                shares = seen / max(n_words, 1)
+            shorter = seen
+        sums = np.concatenate([[0.0], np.cumsum(np.log(shares))])
+        columns = [own.column("doc_id"), pa.array(np.diff(bounds)), pa.array(sums[bounds[1:]] - sums[bounds[:-1]])]
+        return pa.table(columns, ["doc_id", "n_words", "log_score"])
+
+    # Both uses of the blocks read one exchange.
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return scored.applyInArrow(score, "doc_id long, n_words long, log_score double").withColumn(
         "mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))
     )
 

@@ -131,8 +131,17 @@ def test_matches_by_the_compressed_index():
         assert substring_dedup.long_matches(texts, least).tolist() == expected
 
 
-@pytest.mark.parametrize("order", [2, language_model.ORDER])
-def test_language_model_scores(docs, rows, order):
+def test_language_model_lists_are_packed_exactly():
+    pick = np.random.default_rng(7)
+    for n in (1, 7, 8, 1000):
+        keys = np.unique(pick.integers(1 << 40, 1 << 63, n, dtype=np.uint64) * np.uint64(2))
+        assert (language_model._keys(language_model._packed_keys(keys, 1 << 40), 1 << 40) == keys).all()
+        counts = pick.integers(1, 4, n) ** 20
+        assert (language_model._counts(language_model._packed_counts(counts), n) == counts).all()
+
+
+@pytest.mark.parametrize("order,chars", [(2, 1000), (language_model.ORDER, 20_000), (language_model.ORDER, language_model.BLOCK_CHARS)])
+def test_language_model_scores(docs, rows, order, chars):
     lists = {i: words_of(t) for i, t in rows}
     counts = Counter(tuple(x[k : k + n]) for x in lists.values() for n in range(1, order + 1) for k in range(len(x) - n + 1))
     total = sum(map(len, lists.values()))
@@ -145,7 +154,7 @@ def test_language_model_scores(docs, rows, order):
                 return math.log(0.4 ** (longest - n) * counts[own] / counts[own[:-1]])
         return math.log(0.4 ** (longest - 1) * counts[x[k],] / total)
 
-    for r in language_model.score_documents(docs, order).collect():
+    for r in language_model.score_documents(docs, order, chars, 100).collect():
         own = lists[r.doc_id]
         assert r.n_words == len(own)
         assert r.log_score == pytest.approx(sum(score(own, k) for k in range(len(own))), rel=1e-5)
