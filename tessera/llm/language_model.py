@@ -67,14 +67,18 @@ def _keys(packed: bytes, start: int) -> np.ndarray:
 
 
 def _packed_counts(counts: np.ndarray) -> bytes:
-    """A bit for each count that is above one, then those counts."""
-    return np.packbits(counts > 1).tobytes() + counts[counts > 1].astype("<u8").tobytes()
+    """A bit for each count that is above one, a byte for each of those, and those over 254."""
+    above = counts[counts > 1]
+    return np.packbits(counts > 1).tobytes() + np.minimum(above, 255).astype("u1").tobytes() + above[above > 254].astype("<u8").tobytes()
 
 
 def _counts(packed: bytes, n: int) -> np.ndarray:
-    above = np.unpackbits(np.frombuffer(packed, np.uint8, -(-n // 8)), count=n).astype(bool)
+    bits = -(-n // 8)
+    marked = np.unpackbits(np.frombuffer(packed, np.uint8, bits), count=n).astype(bool)
+    above = np.frombuffer(packed, np.uint8, int(marked.sum()), bits).astype(np.int64)
+    above[above == 255] = np.frombuffer(packed, "<u8", offset=bits + len(above))
     counts = np.ones(n, np.int64)
-    counts[above] = np.frombuffer(packed, "<u8", offset=-(-n // 8))
+    counts[marked] = above
     return counts
 
 
@@ -94,7 +98,7 @@ def score_documents(
 
     def pack(batches):
         for batch in batches:
-            texts = [zlib.compress(x or b"", 1) for x in batch.column("text").to_pylist()]
+            texts = [zlib.compress((x or b"").lower()) for x in batch.column("text").to_pylist()]
             yield batch.set_column(2, "text", pa.array(texts, pa.binary()))
 
     # The block depends on the row alone, so a task that runs again deals alike.

@@ -136,8 +136,8 @@ def test_language_model_lists_are_packed_exactly():
     for n in (1, 7, 8, 1000):
         keys = np.unique(pick.integers(1 << 40, 1 << 63, n, dtype=np.uint64) * np.uint64(2))
         assert (language_model._keys(language_model._packed_keys(keys, 1 << 40), 1 << 40) == keys).all()
-        counts = pick.integers(1, 4, n) ** 20
-        assert (language_model._counts(language_model._packed_counts(counts), n) == counts).all()
+        counts = np.append(pick.integers(1, 4, n) ** 20, [1, 2, 254, 255, 256])
+        assert (language_model._counts(language_model._packed_counts(counts), n + 5) == counts).all()
 
 
 @pytest.mark.parametrize("order,chars", [(2, 1000), (language_model.ORDER, 20_000), (language_model.ORDER, language_model.BLOCK_CHARS)])
