@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.clock import clock_minutes
 from tessera.functions.flags import safe_ratio
 from tessera.operators.cleaning import assemble_date, flag_over, parse_hhmm, project, to_flags
 from tessera.operators.quantiles import nearest_quantiles
-from tessera.operators.relational import above_median, exclude_flagged, flag_counts
+from tessera.operators.relational import above_median, exclude_flagged, flag_counts, with_ratio
 from tessera.schemas import FLIGHT_CLEAN_COLUMNS, FLIGHT_KEPT_COLUMNS, FLIGHT_RAW, FLIGHT_RAW_NAMES
 from tessera.session import shared_dir, use_utc
 from tessera.sources.files import scan_csv, sink_parquet
@@ -78,13 +79,13 @@ def ingest_flights(spark: SparkSession, folder: str, output: str | None = None)
 def departure_rates(l: DataFrame) -> DataFrame:
     origin = F.col("ORIGIN_AIRPORT_ID").alias("airport_id")
     per_airport = flag_counts(l, [origin], F.col("DEP_DEL_15"), "departures", "late_departures")
-    return above_median(per_airport, "departures").withColumn("dep_rate", safe_ratio("late_departures", "departures"))
+    return with_ratio(above_median(per_airport, "departures"), "late_departures", "departures", "dep_rate")
 
 
 def arrival_rates(l: DataFrame) -> DataFrame:
     destination = F.col("DEST_AIRPORT_ID").alias("airport_id")
     per_airport = flag_counts(l, [destination], F.col("ARR_DEL_15"), "arrivals", "late_arrivals")
-    return above_median(per_airport, "arrivals").withColumn("arr_rate", safe_ratio("late_arrivals", "arrivals"))
+    return with_ratio(above_median(per_airport, "arrivals"), "late_arrivals", "arrivals", "arr_rate")
 
 
 def departure_delay_rates(spark: SparkSession, folder: str) -> DataFrame:
