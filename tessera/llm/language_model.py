@@ -110,10 +110,10 @@ def score_documents(
     def grams_of(table: pa.Table):
         texts = pa.array([zlib.decompress(x) for x in table.column("text").to_pylist()], pa.binary())
         grams, before, bounds = _grams(texts, order)
-        return grams, before, bounds, np.concatenate([g[before >= n] for n, g in enumerate(grams)])
+        return before, bounds, np.concatenate([g[before >= n] for n, g in enumerate(grams)])
 
     def list_grams(table: pa.Table) -> pa.Table:
-        keys, counts = np.unique(grams_of(table)[3], return_counts=True)
+        keys, counts = np.unique(grams_of(table)[2], return_counts=True)
         at = np.append(np.searchsorted(keys, np.array(edges, np.uint64)), len(keys)).tolist()
         rows = [
             (k, j - i, _packed_keys(keys[i:j], edges[k]), _packed_counts(counts[i:j]))
@@ -143,15 +143,15 @@ def score_documents(
     )
 
     def score(own: pa.Table, answers: pa.Table) -> pa.Table:
-        grams, before, bounds, asked = grams_of(own)
-        keys, answers = np.unique(asked), answers.sort_by("bucket")
+        before, bounds, asked = grams_of(own)
+        place, answers = np.unique(asked, return_inverse=True)[1], answers.sort_by("bucket")
         lists = zip(answers.column("totals").to_pylist(), answers.column("n").to_pylist())
-        total = np.concatenate([np.zeros(0), *(_counts(x, n) for x, n in lists)])
+        total = np.concatenate([np.zeros(0), *(_counts(x, n) for x, n in lists)])[place]
         shares, shorter = np.zeros(len(before)), np.zeros(len(before))
-        for n, gram in enumerate(grams):
+        for n in range(order):
             ends = np.flatnonzero(before >= n)
             seen = np.zeros(len(before))
-            seen[ends] = total[np.searchsorted(keys, gram[ends])]
+            seen[ends], total = total[: len(ends)], total[len(ends) :]
             if n:
                 known = seen[ends] >= LEAST
                 shares[ends] = np.where(known, seen[ends] / shorter[ends - 1], BACKOFF * shares[ends])
