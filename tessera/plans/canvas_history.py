@@ -15,7 +15,7 @@ from tessera.operators.relational import distinct_counts, first_seen, label_colo
 from tessera.operators.sequences import first_per_key, ordered_steps
 from tessera.plans.placements import VALID_PLACEMENTS_SQL, ingest_placements, palette, placements
 from tessera.plans.users import IRREGULAR_USERS_SQL, irregular
-from tessera.plans.window_report import session_summary
+from tessera.plans.window_report import pixel_percentiles, session_summary
 from tessera.session import shared_dir
 
 
@@ -139,15 +139,7 @@ def days_compared(p: DataFrame, pal: DataFrame) -> DataFrame:
     dated = p.withColumn("day", F.to_date("timestamp"))
     counts = value_counts(dated, ["day", "user_id"], "pixels")
     totals = counts.groupBy("day").agg(F.sum("pixels").alias("placements"), F.count(F.lit(1)).alias("users"))
-    # Nearest ranks in the histogram of each day's counts, which has few different values.
-    rising = Window.partitionBy("day").orderBy("pixels")
-    ranked = value_counts(counts, ["day", "pixels"], "n").select(
-        "day", "pixels", F.sum("n").over(rising).alias("up_to"), F.sum("n").over(Window.partitionBy("day")).alias("all")
-    )
-    at_least = [F.col("up_to") > F.floor(((F.col("all") - 1) * percent + 50) / 100) for percent in (50, 99)]
-    percentiles = ranked.groupBy("day").agg(
-        *(F.min(F.when(reached, F.col("pixels"))).alias(name) for reached, name in zip(at_least, ("p50", "p99")))
-    )
+    percentiles = pixel_percentiles(counts, (50, 99), by=["day"])
     colors = distinct_counts(dated, ["day", "pixel_color"], "user_id", "users")
     top = first_per_key(colors, ["day"], [-F.col("users"), F.col("pixel_color")]).drop("users")
     newcomers = value_counts(first_seen(dated, "user_id", "day", "day"), ["day"], "first_time_users")

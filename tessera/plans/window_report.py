@@ -120,6 +120,19 @@ def first_time_users(spark: SparkSession, folder: str, start=DEFAULT_START, end=
     return count_first_time_users(placements(spark, folder), start, end)
 
 
+def pixel_percentiles(counts: DataFrame, percents: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
+    """Nearest-rank percentiles (p50, ...) of ``pixels`` per user, for each value of ``by``.
+
+    They are read from the histogram of the counts, which has few different values.
+    """
+    rising = Window.partitionBy(*by).orderBy("pixels")
+    ranked = value_counts(counts, [*by, "pixels"], "n").select(
+        *by, "pixels", F.sum("n").over(rising).alias("up_to"), F.sum("n").over(Window.partitionBy(*by)).alias("all")
+    )
+    reached = {f"p{percent}": F.col("up_to") > F.floor(((F.col("all") - 1) * percent + 50) / 100) for percent in percents}
+    return ranked.groupBy(*by).agg(*(F.min(F.when(at, F.col("pixels"))).alias(name) for name, at in reached.items()))
+
+
 def window_summary(p: DataFrame, pal: DataFrame, start, end) -> DataFrame:
     """The window report in one row, from any table of placements with text or hashed user ids:
     top three colours by users (with names), session summary, activity percentiles and
@@ -132,11 +145,7 @@ def window_summary(p: DataFrame, pal: DataFrame, start, end) -> DataFrame:
         F.transform("_top", lambda r: r["pixel_color"]).alias("top_colors"),
         F.transform("_top", lambda r: r["color_name"]).alias("top_color_names"),
     )
-    counts = value_counts(w, ["user_id"], "pixels")
-    q = nearest_quantiles(counts, "pixels", ACTIVITY_PROBS, value_col="pixels")
-    pct = q.agg(
-        *[F.max(F.when(F.col("prob") == p, F.col("pixels"))).alias(f"p{int(round(p * 100))}") for p in ACTIVITY_PROBS]
-    )
+    pct = pixel_percentiles(value_counts(w, ["user_id"], "pixels"), (50, 75, 90, 99))
     # Each part is a one-row result, read as a scalar subquery.
     s = session_summary(w).select(F.struct("sessions", "avg_session_s", "avg_active_s")).scalar()
     q = pct.select(F.struct("p50", "p75", "p90", "p99")).scalar()
