@@ -74,7 +74,8 @@ def _marks(docs: DataFrame, least: int) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, least: int = LEAST_LINES) -> DataFrame:
     """``docs`` with repeated long lines and runs of at least ``least`` lines cut from ``text``.
 
-    ``docs`` has a long ``doc_id`` and a string ``text``; other columns stay as they are. Two
+    ``docs`` has a long ``doc_id`` and a string ``text``; other columns stay as they are (``_doc``
+    and ``_cuts`` are not free for them). Two
     columns are added: ``n_lines`` and ``n_removed``. Lines end at line feeds; empty lines are
     not counted, do not interrupt a run, and are left where they are. Null texts stay null. A
     repeated row is the same document and is cut alike. A null id sorts first.
@@ -96,26 +97,26 @@ def drop_repeated_lines(docs: DataFrame, least: int = LEAST_LINES) -> DataFrame:
     # A run has one number of lines; with it as a key both sides are dealt anew, and Spark can
     # split the rows of a very common line over several tasks.
     later = runs.join(firsts.hint("merge"), ["run", "lines"]).where(F.struct("doc", "place") != F.col("first"))
-    cuts = later.groupBy("doc").agg(F.collect_list(F.struct("place", "lines")).alias("cuts"))
+    cuts = later.groupBy("doc").agg(F.collect_list(F.struct("place", "lines")).alias("_cuts"))
 
     def cut(batches):
         for batch in batches:
             texts, totals, removed = [], [], []
-            for text, places in zip(batch.column("text").to_pylist(), batch.column("cuts").to_pylist()):
+            for text, places in zip(batch.column("text").to_pylist(), batch.column("_cuts").to_pylist()):
                 lines = (text or "").split("\n")
                 filled = [k for k, line in enumerate(lines) if line]
                 gone = {filled[p["place"] + k] for p in places or () for k in range(p["lines"])}
                 texts.append("\n".join(x for k, x in enumerate(lines) if k not in gone) if gone else text)
                 totals.append(len(filled))
                 removed.append(len(gone))
-            out = batch.drop_columns(["cuts"])
+            out = batch.drop_columns(["_cuts"])
             out = out.set_column(out.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
             yield out.append_column("n_lines", pa.array(totals)).append_column("n_removed", pa.array(removed))
 
     kept = [f for f in docs.schema if f.name not in ("n_lines", "n_removed")]
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
     joined = keyed.alias("d").join(cuts.hint("merge").alias("c"), F.col("d._doc").eqNullSafe(F.col("c.doc")), "left")
-    return joined.select(*(F.col(f"d.`{f.name}`") for f in kept), "c.cuts").mapInArrow(
+    return joined.select(*(F.col(f"d.`{f.name}`") for f in kept), "c._cuts").mapInArrow(
         cut, f"{fields}, n_lines long, n_removed long"
     )
 
