@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of (spark, docs, folder) that works on all documents that the stage
-before it kept; ``run`` writes each one's result to the cluster's shared folder and reads it
+before it kept. Null and empty texts are clean documents: they pass every stage and are packed
+as an end mark. ``run`` writes each one's result to the cluster's shared folder and reads it
 again, so a lost executor costs no more than its own stage.
 """
 
@@ -36,9 +37,14 @@ def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of linked near duplicates the document with the smallest id; all others, too."""
+    """Of linked near duplicates the document with the smallest id; all others, too.
+
+    A row that repeats an id and its text goes. Different texts under one id are one document
+    to this stage: a link of either drops both.
+    """
     linked = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(linked.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    # The join has brought all rows of an id together, so repeats cost no further shuffle.
+    return docs.join(linked.hint("merge"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
