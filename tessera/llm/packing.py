@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,41 +25,80 @@ CAPACITY = 2048
 #: Pieces that one task packs.
 GROUP_ROWS = 50_000
 #: Words whose ids a task keeps at hand.
-CACHED_WORDS = 300_000
-CHUNKS = re.compile(r"[^ \n]+")
+CACHED_WORDS = 600_000
+#: Words that are encoded as one text.
+JOINED_WORDS = 200
+CHUNKS = re.compile(rb"[^ \n]+")
+
+
+class WordIds(dict):
+    """The ids of words (UTF-8 bytes), as little-endian 32-bit numbers end to end.
+
+    Many words are encoded as one text with a digit between them, which has an id of its own.
+    Words that hold this digit are encoded alone.
+    """
+
+    def __init__(self, definition: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.encoder = Tokenizer.from_str(definition)
+        [self.mark] = self.encoder.encode("0", add_special_tokens=False).ids
+
+    def learn(self, words: set[bytes]) -> None:
+        """Make sure that all of ``words`` are known; others may be forgotten."""
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        fresh = list(words.difference(self))
+        plain = [w for w in fresh if b"0" not in w]
+        for k in range(0, len(plain), 50 * JOINED_WORDS):
+            lots = [plain[i : i + JOINED_WORDS] for i in range(k, min(k + 50 * JOINED_WORDS, len(plain)), JOINED_WORDS)]
+            found = self._encode([b" 0 ".join(lot) for lot in lots])
+            for lot, ids in zip(lots, found):
+                data, marks = ids.tobytes(), 4 * np.flatnonzero(ids == self.mark)
+                self.update(zip(lot, (data[i:j] for i, j in zip([0, *(marks + 4).tolist()], [*marks.tolist(), len(data)]))))
+        alone = [w for w in fresh if b"0" in w]
+        for k in range(0, len(alone), 10_000):
+            some = alone[k : k + 10_000]
+            self.update((w, ids.tobytes()) for w, ids in zip(some, self._encode(some)))
+
+    def _encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        found = self.encoder.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+        return [np.array(e.ids, "<u4") for e in found]
+
+
+@lru_cache(maxsize=1)
+def word_ids(definition: str) -> WordIds:
+    """A worker keeps the words that it knows from one task to the next."""
+    return WordIds(definition)
+
+
+def _folded(text: bytes) -> bytes:
+    """``text`` with A-Z in lower case, unless it may hold the name of a special token."""
+    return text if b"<|" in text else text.lower()
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): every document's ids, cut at ``capacity``.
 
-    ``tokenizer`` is the path of a tokenizer file that works on each word by itself, so each
-    distinct word is encoded once. ``end_id`` follows each document; a null or empty text has
+    ``tokenizer`` is the path of a tokenizer file that works on each word by itself, whatever its
+    case, and gives each digit an id, so each distinct word is encoded once. ``end_id`` follows each document; a null or empty text has
     only that. ``ids_crc32`` is that of the ids as little-endian unsigned 32-bit numbers.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
 
     def cut(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        encoder = Tokenizer.from_str(definition)
+        known = word_ids(definition)
         end = np.array([end_id], "<u4").tobytes()
-        cache: dict[str, bytes] = {}
         for batch in batches:
             for low in range(0, len(batch), 500):
                 part = batch.slice(low, 500)
-                texts = [CHUNKS.findall(x or "") for x in part.column("text").to_pylist()]
-                if len(cache) > CACHED_WORDS:
-                    cache.clear()
-                fresh = list(set().union(*texts).difference(cache))
-                for k in range(0, len(fresh), 10_000):
-                    some = fresh[k : k + 10_000]
-                    found = encoder.encode_batch_fast(some, add_special_tokens=False)
-                    cache.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, found))
+                texts = [CHUNKS.findall(_folded(x or b"")) for x in part.column("text").cast(pa.large_binary()).to_pylist()]
+                known.learn(set().union(*texts))
                 rows = []
                 for doc_id, chunks in zip(part.column("doc_id").to_pylist(), texts):
-                    ids = b"".join(map(cache.__getitem__, chunks)) + end
+                    ids = b"".join(map(known.__getitem__, chunks)) + end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[at : at + 4 * capacity]
                         rows.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own)))

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 from itertools import combinations
 
@@ -254,6 +255,23 @@ def test_packing_is_gapless_and_whole(docs, rows):
     assert got["sequence_id"].nunique() <= packing.fewest_bins(got["length"].to_numpy(), 256) + 2
 
 
+def test_words_are_tokenized_as_in_their_texts(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [
+        "", None, "a0b 0 00 x0", "<|endoftext|> <|ENDOFTEXT|> Ab<|endoftext|>cd", "\t \x0b a\u0301 \u0301b \u0130I\u0307 \u03a3\u03a3 \u212a",
+        "it's 's DON'T 10,000.00 \uff10 \u0660", "x" * 5000 + " 0", "a\r\nb\u2028c\u00a0d",
+    ]
+    whole, want = Tokenizer.from_file(path), []
+    for k, text in enumerate(texts):
+        ids = np.array([*whole.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        cuts = [ids[i : i + 100] for i in range(0, len(ids), 100)]
+        want += [(k, n, 100 * n, len(cut), zlib.crc32(cut.tobytes())) for n, cut in enumerate(cuts)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(map(tuple, packing.token_pieces(docs, path, capacity=100).collect())) == want
+
+
 def test_archive_round_trip(spark, scratch_dir):
     large = "<p>" + "é" * 100
     pages = [(3, "http://a.b.com/x", large), (1, "http://A.b.com/x#top", large), (2, None, None), (4, "http://[bad", "a\r\n\r\nWARC/1.1\r\n")]
