@@ -25,7 +25,7 @@ CAPACITY = 2048
 #: Pieces that one task packs.
 GROUP_ROWS = 50_000
 #: Words whose ids a task keeps at hand.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_500_000
 #: Words that are encoded as one text.
 JOINED_WORDS = 200
 CHUNKS = re.compile(rb"[^ \n]+")
