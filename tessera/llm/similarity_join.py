@@ -7,6 +7,8 @@ The join is exact and never lists the pairs of a group:
 2. Candidates: a set's shingles are dealt into more parts than two linked sets of that size
    can differ in, so linked sets have equal parts. Hashes of parts meet in buckets, each
    task sends a hash once, and equal hashes tie documents into clusters.
+   Chance ties join ever more documents as their number grows. From a large cluster, those that
+   have too many shingles for themselves to link with anything go, and the others meet again.
 3. Inside blocks of a cluster, inverted lists from shingle to document answer each document
    by T-occurrence search: the short lists are merged, the long ones only probed by binary
    search for what the merge has found (DivideSkip; Li, Lu and Lu, ICDE 2008), and documents
@@ -39,6 +41,8 @@ MASK = np.uint64((1 << 48) - 1)
 #: decide how many candidates there are, not which documents link.
 COMMON_SAMPLE = 10_000
 COMMON_SHINGLES = 200_000
+#: Shingles of large clusters that one task compares, about half of which it gets.
+SHINGLES_TOGETHER = 4_000_000
 
 
 def _sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -151,6 +155,57 @@ def _part_hashes(
     return np.concatenate(hashes), np.concatenate(owners)
 
 
+def _dealt(hashes: np.ndarray, owners: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Sorted hashes and their owners, packed in a row for each bucket."""
+    bucket = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    cuts = np.searchsorted(bucket, np.arange(buckets + 1))
+    rows = [
+        # The top bits tell the bucket; 48 of the others tell the part.
+        (k, (hashes[i:j] << np.uint64(8) >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes(), owners[i:j].tobytes())
+        for k, (i, j) in enumerate(zip(cuts, cuts[1:]))
+        if i < j
+    ]
+    if rows:
+        yield pa.record_batch([pa.array(x) for x in zip(*rows)], ["bucket", "keys", "ids"])
+
+
+def _met(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of a bucket and their owners, in order."""
+    raw = np.frombuffer(b"".join(pdf["keys"]), np.uint8).reshape(-1, 6)
+    keys = np.zeros((len(raw), 8), np.uint8)
+    keys[:, :6] = raw
+    keys, ids = keys.view(np.uint64)[:, 0], np.frombuffer(b"".join(pdf["ids"]), np.int64)
+    order = np.lexsort((ids, keys))
+    return keys[order], ids[order]
+
+
+def unshared_shingles(docs: DataFrame, width: int, buckets: int) -> DataFrame:
+    """(doc_id, alone): how many shingles no other document of the same ``cluster`` has.
+
+    Only every other shingle is looked at, so a document may have more of them, but not fewer.
+    """
+
+    def deal(batches):
+        for batch in batches:
+            ids, cluster = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "cluster"))
+            for first, tokens, bounds in _sets(batch.column("text"), width):
+                row = first + np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+                some = mix(tokens) % np.uint64(2) == 0
+                hashes, owners = mix(tokens[some] ^ mix(cluster[row[some]].view(np.uint64))), ids[row[some]]
+                order = np.argsort(hashes)
+                yield from _dealt(hashes[order], owners[order], buckets)
+
+    def count(pdf: pd.DataFrame) -> pd.DataFrame:
+        keys, ids = _met(pdf)
+        new = np.diff(keys, prepend=~keys[:1]) != 0
+        found, n = np.unique(ids[new & np.append(new[1:], True)], return_counts=True)
+        return pd.DataFrame({"doc_id": found, "n": n})
+
+    dealt = docs.select("doc_id", "text", "cluster").mapInArrow(deal, "bucket long, keys binary, ids binary")
+    counts = dealt.groupBy("bucket").applyInPandas(count, "doc_id long, n long")
+    return counts.groupBy("doc_id").agg(F.sum("n").alias("alone"))
+
+
 def candidate_edges(docs: DataFrame, width: int, percent: int, buckets: int, common: np.ndarray) -> DataFrame:
     """Edges (u, v) that connect all documents with an equal part, as stars."""
 
@@ -174,27 +229,13 @@ def candidate_edges(docs: DataFrame, width: int, percent: int, buckets: int, com
                 ["bucket", "keys", "ids"],
             )
             hashes, owners = hashes[new], owners[new]
-            bucket = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-            cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-            rows = [
-                # The top bits tell the bucket; 48 of the others tell the part.
-                (k, (hashes[i:j] << np.uint64(8) >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes(), owners[i:j].tobytes())
-                for k, (i, j) in enumerate(zip(cuts, cuts[1:]))
-                if i < j
-            ]
-            if rows:
-                yield pa.record_batch([pa.array(x) for x in zip(*rows)], ["bucket", "keys", "ids"])
+            yield from _dealt(hashes, owners, buckets)
 
     def tie(pdf: pd.DataFrame) -> pd.DataFrame:
         if pdf["bucket"].iloc[0] < 0:
             u, v = (np.frombuffer(b"".join(pdf[c]), np.int64) for c in ("keys", "ids"))
             return pd.DataFrame({"u": u, "v": v})
-        raw = np.frombuffer(b"".join(pdf["keys"]), np.uint8).reshape(-1, 6)
-        keys = np.zeros((len(raw), 8), np.uint8)
-        keys[:, :6] = raw
-        keys, ids = keys.view(np.uint64)[:, 0], np.frombuffer(b"".join(pdf["ids"]), np.int64)
-        order = np.lexsort((ids, keys))
-        keys, ids = keys[order], ids[order]
+        keys, ids = _met(pdf)
         new = np.diff(keys, prepend=~keys[:1]) != 0
         lead = ids[new][np.cumsum(new) - 1]
         u, v = np.unique(np.stack([ids[~new], lead[~new]]), axis=1)
@@ -283,8 +324,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, block: i
     are runs of characters other than ASCII white space, with A-Z read as a-z; a text with
     fewer than ``width`` words has its whole sequence as its only shingle. Returns (doc_id,
     n_shingles, component_id), where component_id is the smallest id that a document reaches
-    by links, itself included. Clusters of more than ``block`` candidates are searched in
-    pairs of blocks.
+    by links, itself included. Clusters of more than ``block`` candidates lose the documents
+    that can't link; where more are left, they are searched in pairs of blocks.
     """
     spark = docs.sparkSession
     folder = shared_dir(spark, "near_duplicates")
@@ -299,11 +340,31 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, block: i
     n_docs = digests.count()
     buckets = max(64, n_docs // 2000)
     common = common_shingles(docs, width, n_docs)
-    edges = written("candidates", candidate_edges(docs, width, percent, buckets, common).distinct())
-    clusters = connected_components(
-        edges.select(F.explode(F.array("u", "v")).alias("id")), edges
-    ).withColumnRenamed("component", "cluster")
-    members = written("members", clusters.join(classes, clusters.id == classes.lead).select("id", "cluster"))
+
+    def clustered(name: str, some: DataFrame) -> DataFrame:
+        edges = written(f"candidates{name}", candidate_edges(some, width, percent, buckets, common).distinct())
+        clusters = connected_components(
+            edges.select(F.explode(F.array("u", "v")).alias("id")), edges
+        ).withColumnRenamed("component", "cluster")
+        return clusters.join(classes, clusters.id == classes.lead).select("id", "cluster", "n_shingles")
+
+    members = written("members", clustered("", docs))
+    texts, before = docs, None
+    while True:
+        large = members.groupBy("cluster").agg(F.count("*").alias("n")).where(F.col("n") > block)
+        crowd = members.join(large, "cluster", "left_semi")
+        n, total = crowd.agg(F.count("*"), F.sum("n_shingles")).first()
+        if not n or (before and n > 0.9 * before):
+            break
+        before, name = n, f"_{n}"
+        texts = written(f"texts{name}", texts.join(crowd.select(F.col("id").alias("doc_id"), "cluster", "n_shingles"), "doc_id"))
+        alone = unshared_shingles(texts, width, 1 + total // SHINGLES_TOGETHER)
+        # A linked document shares this part of its shingles with a single other one.
+        hopeless = texts.join(alone, "doc_id").where(F.col("alone") * 100 > F.col("n_shingles") * (100 - percent))
+        texts = written(f"kept{name}", texts.join(hopeless.select("doc_id"), "doc_id", "left_anti").select("doc_id", "text"))
+        members = written(
+            f"members{name}", members.join(large, "cluster", "left_anti").select(members.columns).unionByName(clustered(name, texts))
+        )
     sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / block).alias("chunks")).where("chunks > 1")
     small = F.col("chunks").isNull()
     placed = (

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 #: Texts in a piece at most, so that 16 bits number them.
 PIECE_TEXTS = 1 << 16
 BASE = 0x9E3779B97F4A7C15

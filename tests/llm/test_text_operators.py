@@ -77,6 +77,17 @@ def test_large_clusters_are_searched_in_pairs_of_blocks(docs):
     assert sorted(similarity_join.near_duplicates(docs, block=2).collect()) == sorted(whole)
 
 
+def test_documents_with_text_of_their_own_leave_large_clusters(spark):
+    pick = random.Random(3)
+    made_up = [" ".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=100)) for _ in range(4)]
+    texts = [made_up[0], made_up[0] + " end", made_up[0][:40] + made_up[1], made_up[2]]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, cluster long")
+    alone = {r.doc_id: r.alone for r in similarity_join.unshared_shingles(docs, 5, 3).collect()}
+    assert alone.get(0, 0) == 0 and alone.get(1, 0) <= 1
+    assert all(20 < alone[i] < 80 for i in (2, 3))
+
+
+
 def test_repeated_lines_go_but_first_ones_stay(docs, rows):
     seen, expected = set(), {}
     for i, text in sorted(rows):
