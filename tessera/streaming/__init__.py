@@ -2,8 +2,7 @@
 
 Sources are landing folders that receive export files (Parquet or headed CSV) as they
 arrive. Progress lives in a checkpoint folder, so a stopped job resumes where it left off.
-Counts are built-in streaming aggregations whose state is a few numbers per key; a user's
-sessions are kept by ``applyInPandasWithState``. The live result tables are written by
-``foreachBatch`` as one change set per micro-batch, keyed by batch id, so a replayed batch
-overwrites itself instead of adding twice. ``current_view`` reads the latest row per key.
+The live result tables are written by ``foreachBatch`` as one change set per micro-batch,
+keyed by batch id, so a replayed batch overwrites itself instead of adding twice.
+``current_view`` combines the change sets of every key.
 """

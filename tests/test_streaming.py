@@ -156,3 +156,14 @@ def test_compaction_keeps_the_view(spark, scratch_dir):
     table_dir = write_placements(os.path.join(scratch_dir, "table"), rows + late)
     assert same_rows(got, [tuple(r) for r in canvas.final_canvas(spark, table_dir).collect()])[0]
     assert current_view(spark, out, ["x", "y"]).count() == len(got)
+
+
+@pytest.mark.parametrize("job", ["burst_users", "color_counts"])
+def test_a_batch_stores_what_its_own_lines_add(spark, scratch_dir, job):
+    landing, out, cp = (os.path.join(scratch_dir, n) for n in ("landing", "out", "cp"))
+    _land(landing, _rows()[0][:50], 0)  # two files
+    getattr(placement_streams, job)(spark, landing, out, cp, max_files_per_trigger=1)
+    changes = spark.read.parquet(out if job == "color_counts" else os.path.join(out, "cells"))
+    added = {r._batch_id: r.n for r in changes.groupBy("_batch_id").agg(F.sum("sum_rows").alias("n")).collect()}
+    assert added == {0: 25, 1: 25}
+    assert not [d for d, _, _ in os.walk(cp) if os.path.basename(d) == "state"]
