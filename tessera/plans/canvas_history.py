@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.text import user_digest
 from tessera.functions.timestamps import hour_of, to_instant
 from tessera.operators.relational import distinct_counts, first_seen, label_colors, value_counts
-from tessera.operators.sequences import first_per_key, ordered_steps
+from tessera.operators.sequences import first_per_key
 from tessera.plans.placements import VALID_PLACEMENTS_SQL, ingest_placements, palette, placements
 from tessera.plans.users import IRREGULAR_USERS_SQL, irregular
 from tessera.plans.window_report import pixel_percentiles, session_summary
@@ -95,32 +96,49 @@ def canvas_timelapse(spark: SparkSession, folder: str, output: str | None = None
     return read_frames(spark, write_frames(frame_changes(ingest_placements(spark, folder)), path))
 
 
-def survival(p: DataFrame, slice_s: int = 3600) -> DataFrame:
+def _numbered_users(p: DataFrame) -> DataFrame:
+    """(user_id, user, number) of every user, stored; numbers rise with ``user_id``, with gaps."""
+    spark, path = p.sparkSession, shared_dir(p.sparkSession, "numbered_users")
+    users = p.select("user_id").where("user_id is not null").distinct().orderBy("user_id")
+    users.select("user_id", user_digest("user_id").alias("user"), F.monotonically_increasing_id().alias("number")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def survival(p: DataFrame, slice_s: int = 86400) -> DataFrame:
     """(user_id, placements, standing, replaced_by_others, mean_stood_s) of every user.
 
     Repeated rows count once. A placement stands until the next one on its cell; of placements
     at the same time, later colours and user ids come first. ``mean_stood_s`` is null for users
     whose placements all still stand.
+
+    Users go by numbers in the order of their ids, so that no long text is sorted by cell. A
+    cell's placements are followed within ``slice_s`` seconds; only the last one of each such
+    slice looks for its successor among the first ones of the others.
     """
-    order = ["timestamp", "pixel_color", "user_id"]
-    steps = ordered_steps(
-        p.select("x", "y", *order).distinct(), ["x", "y"], order,
-        carry=["timestamp", "user_id"], slice_s=slice_s, descending=["pixel_color", "user_id"],
+    users = _numbered_users(p)
+    rows = p.select("x", "y", F.unix_micros("timestamp").alias("us"), "pixel_color", user_digest("user_id").alias("user"))
+    rows = rows.join(users.select("user", "number"), "user", "left").drop("user")
+    order = [F.col("us"), F.col("pixel_color").desc(), F.col("number").desc()]
+    in_slice = Window.partitionBy("x", "y", "slice").orderBy(*order)
+    row = F.struct("us", "pixel_color", "number")
+    own = rows.withColumn("slice", F.floor(F.col("us") / (slice_s * 1_000_000))).withColumn("before", F.lag(row).over(in_slice))
+    # Repeated rows are neighbours in this order.
+    once = own.where(~F.col("before").eqNullSafe(row)).withColumn("next", F.lead(F.struct("us", "number")).over(in_slice))
+    ends = once.where("before is null or next is null")
+    in_cell = Window.partitionBy("x", "y").orderBy(*order)
+    stitched = ends.withColumn("next", F.coalesce("next", F.lead(F.struct("us", "number")).over(in_cell)))
+    told = once.where("before is not null and next is not null").select("number", "us", "next").unionByName(
+        stitched.select("number", "us", "next")
     )
-    # Each row tells of two placements: its own, and the one before it, which it replaces.
-    stood = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
-    other = (F.col("user_id") != F.col("prev_user_id")).cast("long")
-    own = F.expr("struct(user_id, 1L AS placed, 0L AS gone, 0L AS other, 0L AS us)")
-    before = F.struct(
-        F.col("prev_user_id").alias("user_id"),
-        F.expr("0L").alias("placed"), F.expr("1L").alias("gone"), other.alias("other"), stood.alias("us"),
+    per_user = told.groupBy("number").agg(
+        F.count(F.lit(1)).alias("placements"),
+        F.count_if(F.col("next").isNull()).alias("standing"),
+        F.count_if(F.col("next.number") != F.col("number")).alias("replaced_by_others"),
+        F.sum(F.col("next.us") - F.col("us")).alias("stood_us"),
     )
-    told = F.when(F.col("seq") == 1, F.array(own)).otherwise(F.array(own, before))
-    return steps.select(F.inline(told)).groupBy("user_id").agg(
-        F.sum("placed").alias("placements"),
-        F.sum(F.col("placed") - F.col("gone")).alias("standing"),
-        F.sum("other").alias("replaced_by_others"),
-        F.try_divide(F.sum("us") / 1e6, F.sum("gone")).alias("mean_stood_s"),
+    stood = F.try_divide(F.col("stood_us") / 1e6, F.col("placements") - F.col("standing")).alias("mean_stood_s")
+    return per_user.join(users.select("number", "user_id"), "number", "left").select(
+        "user_id", "placements", "standing", "replaced_by_others", stood
     )
 
 

@@ -78,3 +78,19 @@ def leg(day: int, dep: str, origin: int, dest: int, dep_delay=0.0, arr_delay=0.0
     }
     base.update(extra)
     return base
+
+
+def shuffled_bytes(df) -> int:
+    """Bytes that running ``df`` writes to shuffles."""
+    df.collect()
+
+    def total(plan) -> int:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return total(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return total(plan.plan())
+        metric = plan.metrics().get("shuffleBytesWritten")
+        children = plan.children()
+        return (metric.get().value() if metric.isDefined() else 0) + sum(total(children.apply(i)) for i in range(children.size()))
+
+    return total(df._jdf.queryExecution().executedPlan())
