@@ -1,20 +1,21 @@
 """Per-user placement sequences: gaps, sessions, cadence and profiles.
 
 Every job here walks each user's placements in time order (ties by colour, then
-coordinate text) with ``ordered_steps``, which splits hot accounts into time slices, and
-then reduces with aggregates that combine map-side.
+coordinate text) with ``ordered_steps``, or adds them up with ``step_totals``. Both split hot
+accounts into time slices. Jobs with a row per user go by digests of the ids until the end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.flags import safe_ratio
+from tessera.functions.text import user_digest
 from tessera.functions.timestamps import hour_of, whole_seconds_between
-from tessera.operators.sequences import ordered_steps
+from tessera.operators.sequences import ordered_steps, step_totals
 from tessera.plans.placements import VALID_PLACEMENTS_SQL, placements
 from tessera.session import shared_dir
 
@@ -34,6 +35,17 @@ def _opens(gap_s: int):
     return term
 
 
+def _by_digest(p: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``reduce(p)``, which has a row per ``user_id``, with text ids replaced by digests until then."""
+    if dict(p.dtypes)["user_id"] != "string":
+        return reduce(p)
+    names = p.select(user_digest("user_id").alias("_user"), F.col("user_id").alias("_name")).distinct()
+    found = reduce(p.withColumn("user_id", user_digest("user_id")))
+    return found.join(names, found["user_id"] == names["_user"], "left").select(
+        *[F.col("_name").alias(c) if c == "user_id" else found[c] for c in found.columns]
+    )
+
+
 def with_gaps(p: DataFrame, **split) -> DataFrame:
     """Each placement with ``gap_s``: whole seconds since the user's previous placement
     (truncated; null on the user's first)."""
@@ -140,17 +152,23 @@ def irregular_users(spark: SparkSession, folder: str) -> DataFrame:
     return irregular(placements(spark, folder))
 
 
+def _activity(p: DataFrame, gap_s: int, **split) -> DataFrame:
+    totals = step_totals(p, ["user_id"], "timestamp", {"sessions": _opens(gap_s), "gaps_s": _gap}, **split)
+    spread = p.groupBy("user_id").agg(F.count_distinct("x", "y").alias("cells"), F.count_distinct("pixel_color").alias("colors"))
+    return totals.join(spread, "user_id")
+
+
+def activity(p: DataFrame, gap_s: int = SESSION_GAP_S, **split) -> DataFrame:
+    """(user_id, rows, first, last, sessions, gaps_s, cells, colors) of every user."""
+    return _by_digest(p, lambda q: _activity(q, gap_s, **split))
+
+
 def user_activity_summary(spark: SparkSession, folder: str, gap_s: int = SESSION_GAP_S) -> DataFrame:
     """One profile row per user: volume, first and last placement, distinct cells and
     colours, and number of sessions."""
-    rows = with_sessions(placements(spark, folder), gap_s)
-    return rows.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("pixels"),
-        F.min("timestamp").alias("first_seen"),
-        F.max("timestamp").alias("last_seen"),
-        F.count_distinct("x", "y").alias("cells"),
-        F.count_distinct("pixel_color").alias("colors"),
-        F.sum("opens").cast("bigint").alias("sessions"),
+    return activity(placements(spark, folder), gap_s).select(
+        "user_id", F.col("rows").alias("pixels"), F.col("first").alias("first_seen"), F.col("last").alias("last_seen"),
+        "cells", "colors", "sessions",
     )
 
 
