@@ -305,15 +305,15 @@ BEHAVIOUR_FEATURES = ["log_pixels", "log_mean_gap", "cell_ratio", "color_ratio",
 
 def behaviour_profiles(p: DataFrame, gap_s: int = SESSION_GAP_S, **split) -> DataFrame:
     """Per-user behaviour: volume, cadence (mean gap), spread over cells and colours,
-    sessions and active span; one aggregate over the session-annotated placements."""
-    rows = with_sessions(p, gap_s, **split)
-    prof = rows.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("pixels"),
-        F.avg("gap_s").alias("mean_gap_s"),
-        F.count_distinct("x", "y").alias("cells"),
-        F.count_distinct("pixel_color").alias("colors"),
-        F.sum("opens").cast("bigint").alias("sessions"),
-        ((F.unix_micros(F.max("timestamp")) - F.unix_micros(F.min("timestamp"))) / 3.6e9).alias("span_h"),
+    sessions and active span."""
+    prof = activity(p, gap_s, **split).select(
+        "user_id",
+        F.col("rows").alias("pixels"),
+        F.try_divide("gaps_s", F.col("rows") - 1).alias("mean_gap_s"),
+        "cells",
+        "colors",
+        "sessions",
+        ((F.unix_micros("last") - F.unix_micros("first")) / 3.6e9).alias("span_h"),
     )
     return prof.select(
         "*",
