@@ -97,9 +97,7 @@ def user_sessions(spark: SparkSession, folder: str, gap_s: int = SESSION_GAP_S)
 def fast_cadence(p: DataFrame, min_pixels: int = 50, max_mean_gap_s: float = 305, **split) -> DataFrame:
     """Users with more than ``min_pixels`` placements whose mean gap (over the n - 1
     truncated gaps) is at most ``max_mean_gap_s``."""
-    per_user = with_gaps(p, **split).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("num_pixels"), F.sum("gap_s").alias("_gaps")
-    )
+    per_user = step_totals(p, ["user_id"], "timestamp", {"_gaps": _gap}, **split).withColumnRenamed("rows", "num_pixels")
     return (
         per_user.where(F.col("num_pixels") > min_pixels)
         .withColumn("mean_gap_s", safe_ratio("_gaps", F.col("num_pixels") - 1))
@@ -124,16 +122,15 @@ def same_spot(p: DataFrame, min_pixels: int = 50, max_ratio: float = 0.05) -> Da
 
 def fast_cadence_users(spark: SparkSession, folder: str, min_pixels: int = 50, max_mean_gap_s: float = 305) -> DataFrame:
     """Accounts placing at a scripted cadence over their whole history."""
-    return fast_cadence(placements(spark, folder), min_pixels, max_mean_gap_s)
+    return _by_digest(placements(spark, folder), lambda p: fast_cadence(p, min_pixels, max_mean_gap_s))
 
 
 def same_spot_users(spark: SparkSession, folder: str, min_pixels: int = 50, max_ratio: float = 0.05) -> DataFrame:
     """Accounts that keep placing on the same few cells."""
-    return same_spot(placements(spark, folder), min_pixels, max_ratio)
+    return _by_digest(placements(spark, folder), lambda p: same_spot(p, min_pixels, max_ratio))
 
 
-def irregular(p: DataFrame) -> DataFrame:
-    """Users caught by either irregularity rule, with which rules caught them."""
+def _irregular(p: DataFrame) -> DataFrame:
     fast = fast_cadence(p).select("user_id", F.col("num_pixels").alias("_n1"), "mean_gap_s")
     spot = same_spot(p).select("user_id", F.col("num_pixels").alias("_n2"), "ratio")
     both = fast.join(spot, on="user_id", how="full_outer")
@@ -147,6 +144,11 @@ def irregular(p: DataFrame) -> DataFrame:
     )
 
 
+def irregular(p: DataFrame) -> DataFrame:
+    """Users caught by either irregularity rule, with which rules caught them."""
+    return _by_digest(p, _irregular)
+
+
 def irregular_users(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts that place at a scripted cadence or keep to the same few cells."""
     return irregular(placements(spark, folder))

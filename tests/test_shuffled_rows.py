@@ -24,7 +24,7 @@ def long_ids(spark, tmp_path_factory):
     return placements.placements(spark, write_placements(str(tmp_path_factory.mktemp("long_ids")), rows))
 
 
-@pytest.mark.parametrize("job", [canvas_history.survival, users.behaviour_profiles, users.activity])
+@pytest.mark.parametrize("job", [canvas_history.survival, users.irregular, users.behaviour_profiles, users.activity])
 def test_bytes_shuffled_a_placement(long_ids, job):
     assert shuffled_bytes(job(long_ids)) < 110 * ROWS
 
