@@ -21,7 +21,7 @@ import os
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.fingerprints import window_minima
@@ -68,17 +68,22 @@ def _passages(docs: DataFrame, least: int) -> DataFrame:
 
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
     """Suffixes in sorted order, by doubling the length that ranks tell apart."""
-    rank, span, n = symbols, 1, len(symbols)
+    n, bits = len(symbols), int(symbols.max(initial=0) + 1).bit_length()
+    # The first sort tells apart as many symbols as fit in a number.
+    span = 62 // bits
+    padded, keys = np.append(symbols + 1, np.zeros(span, np.int64)), np.zeros(n, np.int64)
+    for k in range(span):
+        keys = keys << bits | padded[k : k + n]
     while True:
-        after = np.zeros(n, np.int64)
-        after[: max(0, n - span)] = rank[span:] + 1
-        keys = rank * (max(int(rank.max(initial=0)), n) + 2) + after
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(np.diff(keys[order], prepend=keys[order][:1]) != 0)
-        span *= 2
-        if rank.max(initial=0) == n - 1:
+        if rank.max(initial=0) >= n - 1:
             return order
+        after = np.zeros(n, np.int64)
+        after[: max(0, n - span)] = rank[span:] + 1
+        keys = rank * (n + 1) + after
+        span *= 2
 
 
 def long_matches(texts: list[bytes], least: int) -> np.ndarray:
@@ -137,9 +142,9 @@ def _repeated_windows(passages: DataFrame, least: int) -> DataFrame:
                 )
 
     windows = passages.select("name", "passage", "n").mapInArrow(deal, "window long, name long, place long, n long")
-    again = windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
     return (
-        windows.join(again.hint("merge"), "window", "left_semi")
+        windows.withColumn("n", F.sum("n").over(Window.partitionBy("window")))
+        .where("n > 1")
         .groupBy("name")
         .agg(F.flatten(F.collect_list(F.array("place", F.col("place") + 1))).alias("edges"))
     )
@@ -157,13 +162,11 @@ def drop_repeated_substrings(docs: DataFrame, least: int = LEAST, frequent: int
     docs = docs.select(F.col("doc_id").cast("long").alias("doc"), F.coalesce("text", F.lit("")).alias("text")).where(
         "doc is not null"
     )
-    passages = _passages(docs, least)
-    again = passages.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
+    # Counted where they meet, so the texts are hashed once.
+    again = _passages(docs, least).withColumn("n", F.count("*").over(Window.partitionBy("gram"))).where("n > 1")
     # Passages of frequent grams go on without their gram.
     gram = F.when(F.col("n") <= frequent, F.col("gram")).alias("gram")
-    marked = (
-        passages.join(again.hint("merge"), "gram").groupBy("doc").agg(F.collect_list(F.struct(gram, "start", "windows")).alias("at"))
-    )
+    marked = again.groupBy("doc").agg(F.collect_list(F.struct(gram, "start", "windows")).alias("at"))
     # Both joins with the texts use this one exchange.
     by_doc = docs.repartition("doc")
     size = F.col("at.windows") + least - 1

@@ -131,6 +131,11 @@ def test_repeated_substrings(docs, rows, frequent):
     assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in got} == expected
 
 
+def test_repeated_windows_are_counted_without_a_self_join(docs):
+    plan = substring_dedup.drop_repeated_substrings(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window [" in plan and "LeftSemi" not in plan
+
+
 def test_matches_by_the_compressed_index():
     pick = random.Random(3)
     for _ in range(60):
